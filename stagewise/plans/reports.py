@@ -311,3 +311,31 @@ def table_name_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_load_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
     return runs.workflow_load_requests(read_table(spark, data_dir, "task_polls"), catalog_tables_frame(spark, catalog))
+
+
+# --- quarantines -------------------------------------------------------------
+
+
+def _quarantine(spark: SparkSession, rows: DataFrame, purpose: str, out_dir: str | None) -> DataFrame:
+    """Write quarantined rows as parquet and return them read back."""
+    from stagewise.session import fresh_dir
+
+    path = out_dir or fresh_dir(spark, purpose)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_width_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine records whose field count differs from the catalog width."""
+    catalog, staged = _inputs(spark, data_dir)
+    bad = staging.record_width_audit(staged, catalog_tables_frame(spark, catalog))
+    return _quarantine(spark, bad, "width-quarantine", out_dir)
+
+
+def cast_failure_quarantine_job(
+    spark: SparkSession, data_dir: str, table: str = "work_orders", out_dir: str | None = None
+) -> DataFrame:
+    """Quarantine every value of one table lost to its cast, with its origin."""
+    catalog, staged = _inputs(spark, data_dir)
+    sub = Catalog({table: catalog[table]})
+    return _quarantine(spark, quality.cast_failure_quarantine(staged, sub), "cast-quarantine", out_dir)

@@ -59,7 +59,9 @@ def field_count(record: Column) -> Column:
     Quoted fields (which may hold commas, doubled quotes and line breaks)
     are removed first, then separators are counted.
     """
-    unquoted = F.regexp_replace(record, r'(^|,)"(?:[^"]|"")*"', "$1")
+    # Unrolled, possessive form: one step per doubled quote, not per
+    # character, so twenty-thousand-character fields do not exhaust the stack.
+    unquoted = F.regexp_replace(record, r'(^|,)"[^"]*+(?:""[^"]*+)*+"', "$1")
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 

@@ -49,7 +49,7 @@ class TableStoreTarget:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name.lower(), self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name.lower()}`")
 
     def create(self, spec: TableSpec) -> None:
         """Create the typed table from the catalog; fail if it exists."""
