@@ -34,12 +34,13 @@ _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Special floating point words accepted for doubles.
 _FLOAT_WORDS = r"(?i)^[+-]?(nan|inf|infinity)$"
 # Date, then optionally a time with fraction and then optionally an offset
-# (Z, +hh, +hhmm, +hh:mm).  Groups: 1 date, 2 time, 3 offset.
+# (Z, +hh, +hhmm, +hh:mm).  An offset may only follow a time.
 _TIMESTAMP_TEXT = (
-    r"^(\d{4}-\d{1,2}-\d{1,2})"
-    r"(?:[T ](\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"^\d{4}-\d{1,2}-\d{1,2}"
+    r"(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
-_OFFSET_TEXT = r"^([+-])(\d{2}):?(\d{2})?$"
+# The offset at the end of a valid text, after the time's last digits.
+_OFFSET_AT_END = r"(:\d{2}(?:\.\d+)?)\s*(Z|[+-]\d{2}(?::?\d{2})?)$"
 
 # Boolean words, as the staging data spells them.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -93,23 +94,19 @@ def to_utc_timestamp_ntz(c: Column) -> Column:
     when present, is subtracted so the result is UTC.
     """
     t = strip_blanks(c)
-    ok = t.rlike(_TIMESTAMP_TEXT)
-    day = F.regexp_extract(t, _TIMESTAMP_TEXT, 1)
-    clock = F.regexp_extract(t, _TIMESTAMP_TEXT, 2)
-    offset = F.regexp_extract(t, _TIMESTAMP_TEXT, 3)
-    local = F.when(clock == "", day).otherwise(F.concat_ws(" ", day, clock))
-    sign = F.when(F.regexp_extract(offset, _OFFSET_TEXT, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(offset, _OFFSET_TEXT, 2)
-    minutes = F.regexp_extract(offset, _OFFSET_TEXT, 3)
-    offset_seconds = sign * (
-        F.when(hours == "", F.lit(0)).otherwise(hours.cast("int")) * 3600
-        + F.when(minutes == "", F.lit(0)).otherwise(minutes.cast("int")) * 60
+    offset = F.regexp_extract(t, _OFFSET_AT_END, 2)
+    local = F.regexp_replace(t, _OFFSET_AT_END, "$1")
+    digits = F.regexp_replace(offset, ":", "")
+    hours = F.substring(digits, 2, 2)
+    minutes = F.substring(digits, 4, 2)
+    offset_seconds = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)) * (
+        hours.try_cast("int") * 3600 + F.coalesce(F.when(minutes != "", minutes.try_cast("int")), F.lit(0)) * 60
     )
     parsed = local.try_cast(T.TimestampNTZType())
-    shifted = F.when(
-        (offset == "") | (offset == "Z"), parsed
-    ).otherwise(F.timestamp_add("SECOND", -offset_seconds, parsed))
-    return F.when(ok, shifted).otherwise(F.lit(None).cast(T.TimestampNTZType()))
+    shifted = F.when((offset == "") | (offset == "Z"), parsed).otherwise(
+        F.timestamp_add("SECOND", -offset_seconds, parsed)
+    )
+    return F.when(t.rlike(_TIMESTAMP_TEXT), shifted).otherwise(F.lit(None).cast(T.TimestampNTZType()))
 
 
 def to_utc_date(c: Column) -> Column:

@@ -55,16 +55,18 @@ def column_cells(
     for pos in sorted(wanted):
         by_table = wanted[pos]
         raw = F.col(f"_c{pos}")
+        present = F.col("location").isin([tables[name].location for name in by_table])
 
-        def cell(spec: TableSpec, by_table=by_table, raw=raw, pos=pos):
-            c = by_table.get(spec.name)
-            if c is None:
-                return None
-            parts = [F.lit(c.name).alias("col_name"), F.lit(pos).alias("col_pos")]
-            parts += [fn(spec, c, raw).alias(name) for name, fn in fields.items()]
-            return F.struct(*parts)
+        def field(fn, by_table=by_table, raw=raw):
+            def value(spec: TableSpec):
+                c = by_table.get(spec.name)
+                return None if c is None else fn(spec, c, raw)
 
-        structs.append(location_case(sub, cell))
+            return location_case(sub, value)
+
+        parts = [field(lambda t, c, raw: F.lit(c.name)).alias("col_name"), F.lit(pos).alias("col_pos")]
+        parts += [field(fn).alias(name) for name, fn in fields.items()]
+        structs.append(F.when(present, F.struct(*parts)))
     meta = [F.col(c) for c in RECORD_META] if keep_meta else []
     cells = F.filter(F.array(*structs), lambda s: s.isNotNull())
     return parsed.select("table_name", *meta, F.explode(cells).alias("cell")).select(

@@ -102,15 +102,22 @@ def location_case(catalog: Catalog, value_by_table, otherwise=None) -> Column:
     """A CASE over ``location`` choosing a per-table expression.
 
     Lets one scan of all staged records carry per-table logic (table name,
-    typed key, commit time) without a join.  The number of branches is the
-    number of catalog tables.
+    typed key, commit time) without a join.  Tables whose expressions are
+    identical share one branch (``location IN (...)``), so the CASE stays
+    as small as the number of distinct expressions.
     """
-    expr = None
+    groups: dict[str, tuple[Column, list[str]]] = {}
     for spec in catalog:
         v = value_by_table(spec)
         if v is None:
             continue
-        cond = F.col("location") == F.lit(spec.location)
+        key = str(v)
+        if key not in groups:
+            groups[key] = (v, [])
+        groups[key][1].append(spec.location)
+    expr = None
+    for v, locations in groups.values():
+        cond = F.col("location").isin(locations) if len(locations) > 1 else F.col("location") == F.lit(locations[0])
         expr = F.when(cond, v) if expr is None else expr.when(cond, v)
     if expr is None:
         return F.lit(otherwise)
