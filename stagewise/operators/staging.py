@@ -175,3 +175,58 @@ def change_order_audit(staged: DataFrame, catalog: Catalog, chunk_rows: int = 10
         F.col("_dkey.staged_at").alias("staged_at"),
         "inversions",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating
+# what the folder and file reports return; tests compare the jobs with it.
+
+STAGING_INVENTORY_SQL = """
+SELECT s.location, c.table_name,
+       count(DISTINCT s.file_name) AS files,
+       count(DISTINCT (s.file_name, s.staged_at)) AS deliveries,
+       count(*) AS records,
+       count(*) FILTER (WHERE s.record = '') AS blank,
+       sum(length(s.record)) AS chars,
+       min(s.staged_at) AS first_staged,
+       max(s.staged_at) AS last_staged
+FROM staged_records s
+LEFT JOIN (SELECT DISTINCT table_name, location FROM source_catalog) c USING (location)
+GROUP BY s.location, c.table_name
+"""
+
+FILE_SKEW_REPORT_SQL = """
+WITH per_file AS (
+  SELECT c.table_name, s.file_name, count(*) AS records
+  FROM staged_records s JOIN (SELECT DISTINCT table_name, location FROM source_catalog) c USING (location)
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, sum(records) OVER (PARTITION BY table_name) AS total,
+         row_number() OVER (PARTITION BY table_name ORDER BY records DESC, file_name) AS rn
+  FROM per_file
+)
+SELECT table_name, file_name, records, records / total AS share FROM ranked WHERE rn = 1
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH per_record AS (
+  SELECT location, file_name, record_no, count(*) AS n, count(DISTINCT record) AS texts
+  FROM staged_records GROUP BY 1, 2, 3
+), per_file AS (
+  SELECT location, file_name, count(DISTINCT coalesce(CAST(staged_at AS VARCHAR), '<null>')) AS deliveries,
+         count(*) AS rows
+  FROM staged_records GROUP BY 1, 2
+)
+SELECT f.location, f.file_name, f.deliveries, f.rows, count(*) AS distinct_records,
+       max(r.texts) <= 1 AS same_content
+FROM per_record r JOIN per_file f USING (location, file_name)
+GROUP BY f.location, f.file_name, f.deliveries, f.rows
+HAVING max(r.n) > 1
+"""
+
+PARTITION_BY_ROW_BUDGET_SQL = """
+SELECT c.table_name, count(s.record) AS rows,
+       CAST(greatest(1, count(s.record) // 9900 + 1) AS INTEGER) AS partitions
+FROM (SELECT DISTINCT table_name, location FROM source_catalog) c
+LEFT JOIN staged_records s ON s.location = c.location AND s.record <> ''
+GROUP BY c.table_name
+"""

@@ -45,11 +45,11 @@ def loaded_deliveries(spark: SparkSession, state_root: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def incremental_load(
-    staged: DataFrame, catalog: Catalog, state_root: str, run_id: int, as_of=None, workers: int = 4
-) -> int:
-    """Load every delivery staged so far (up to ``as_of`` when given) that
-    the ledger does not list.  Returns the number of deliveries loaded."""
+def pending_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, as_of=None) -> DataFrame:
+    """Deliveries staged so far (up to ``as_of``) that the ledger lacks.
+
+    The result is checkpointed so the same set is written and recorded.
+    """
     spark = staged.sparkSession
     known = staged.filter(F.col("location").isin([t.location for t in catalog]))
     if as_of is not None:
@@ -58,13 +58,15 @@ def incremental_load(
     ledger = loaded_deliveries(spark, state_root)
     if ledger is not None:
         deliveries = deliveries.join(ledger, _null_safe_on(deliveries, ledger), "left_anti")
-    pending = deliveries.checkpoint()
-    n = pending.count()
-    if n == 0:
-        return 0
+    return deliveries.checkpoint()
+
+
+def write_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, pending: DataFrame, workers: int = 4) -> None:
+    """Write the typed rows of the pending deliveries into each table's
+    target, replacing those deliveries' partitions if already there."""
 
     def load(spec) -> None:
-        rows = known.filter((F.col("location") == spec.location) & (F.col("record") != ""))
+        rows = staged.filter((F.col("location") == spec.location) & (F.col("record") != ""))
         mine = pending.filter(F.col("location") == spec.location)
         rows = rows.alias("r").join(mine.alias("p"), _null_safe_on(rows.alias("r"), mine.alias("p")), "left_semi")
         rows = rows.dropDuplicates(["location", "file_name", "record_no", "staged_at"])
@@ -80,7 +82,23 @@ def incremental_load(
         )
 
     map_concurrently(load, catalog, workers)
+
+
+def record_loaded(pending: DataFrame, state_root: str, run_id: int) -> None:
+    """Add the deliveries to the ledger."""
     pending.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_root}/ledger")
+
+
+def incremental_load(
+    staged: DataFrame, catalog: Catalog, state_root: str, run_id: int, as_of=None, workers: int = 4
+) -> int:
+    """Load every delivery staged so far (up to ``as_of`` when given) that
+    the ledger does not list.  Returns the number of deliveries loaded."""
+    pending = pending_deliveries(staged, catalog, state_root, as_of)
+    n = pending.count()
+    if n:
+        write_deliveries(staged, catalog, state_root, pending, workers)
+        record_loaded(pending, state_root, run_id)
     return n
 
 
