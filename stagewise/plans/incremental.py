@@ -23,7 +23,7 @@ from stagewise.operators.conform import typed_columns
 from stagewise.plans.parallel import map_concurrently
 from stagewise.session import fresh_dir
 from stagewise.sources import fs
-from stagewise.sources.staged import parse_fields, read_catalog, read_table
+from stagewise.sources.staged import parse_fields, read_catalog, read_staged_records, read_table
 
 DELIVERY = ["location", "file_name", "staged_at"]
 
@@ -121,7 +121,7 @@ def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     second picks up the rest, including deliveries without a staging time.
     """
     catalog = read_catalog(spark, data_dir)
-    staged = read_table(spark, data_dir, "staged_records")
+    staged = read_staged_records(spark, data_dir)
     root = fresh_dir(spark, "incremental")
     cut = staged.agg(F.percentile_approx("staged_at", 0.5)).first()[0]
     incremental_load(staged, catalog, root, run_id=1, as_of=cut)

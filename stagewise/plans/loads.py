@@ -30,7 +30,7 @@ from stagewise.operators.partitioning import (
 )
 from stagewise.plans.parallel import map_concurrently
 from stagewise.session import fresh_dir, fresh_name
-from stagewise.sources.staged import read_catalog, read_table, table_records
+from stagewise.sources.staged import read_catalog, read_staged_records, read_table, table_records
 from stagewise.sources.targets import BATCH_ROWS, TableStoreTarget
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,7 @@ def _reports_frame(spark: SparkSession, reports: list[LoadReport], with_error: b
 
 def create_and_load_job(spark: SparkSession, data_dir: str, table: str = "depots") -> DataFrame:
     """Create a new typed target of one table, load it, return its rows."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     spec = catalog[table]
     target = fresh_target(spark)
     create_and_load(target, spec, typed_rows(staged, spec), source_row_count(staged, spec))
@@ -141,7 +141,7 @@ def create_and_load_job(spark: SparkSession, data_dir: str, table: str = "depots
 
 def replace_load_job(spark: SparkSession, data_dir: str, table: str = "vehicles") -> DataFrame:
     """Drop, recreate and load one table's target; return its rows."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     spec = catalog[table]
     target = fresh_target(spark)
     replace_load(target, spec, typed_rows(staged, spec), source_row_count(staged, spec))
@@ -151,7 +151,7 @@ def replace_load_job(spark: SparkSession, data_dir: str, table: str = "vehicles"
 def append_load_job(spark: SparkSession, data_dir: str, table: str = "parts_stock", times: int = 2) -> DataFrame:
     """Append one table's typed rows ``times`` times to an existing empty
     target, in insert batches of at most 9,900 rows; return its rows."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     spec = catalog[table]
     target = fresh_target(spark)
     target.create(spec)
@@ -164,7 +164,7 @@ def append_load_job(spark: SparkSession, data_dir: str, table: str = "parts_stoc
 
 def read_target_job(spark: SparkSession, data_dir: str, table: str = "sensor_batches") -> DataFrame:
     """Load one table into a new target and read it back in full."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     spec = catalog[table]
     target = fresh_target(spark)
     create_and_load(target, spec, typed_rows(staged, spec), source_row_count(staged, spec))
@@ -173,7 +173,7 @@ def read_target_job(spark: SparkSession, data_dir: str, table: str = "sensor_bat
 
 def partition_by_row_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and budgeted write partitions of every catalog table."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     from stagewise.operators.cells import catalog_tables_frame
 
     tables = catalog_tables_frame(spark, catalog)
@@ -191,7 +191,7 @@ def partition_by_row_budget_job(spark: SparkSession, data_dir: str) -> DataFrame
 def exact_row_budget_job(spark: SparkSession, data_dir: str, budget: int = BUDGET) -> DataFrame:
     """Split each table's typed rows into partitions of at most ``budget``
     rows and report the largest partition actually produced."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
 
     def split(spec: TableSpec):
         parted, parts = exact_row_partitions(typed_rows(staged, spec), budget)
@@ -206,7 +206,7 @@ def exact_row_budget_job(spark: SparkSession, data_dir: str, budget: int = BUDGE
 
 def preview_loaded_rows_job(spark: SparkSession, data_dir: str, table: str = "work_orders", n: int = 10) -> DataFrame:
     """A repeatable sample: the first ``n`` typed rows in key order."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     spec = catalog[table]
     key = spec.key_column.name
     first = [key, "commit_ts"] if spec.commit_column else [key]
@@ -217,7 +217,7 @@ def preview_loaded_rows_job(spark: SparkSession, data_dir: str, table: str = "wo
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table into a fresh target and compare row counts."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     target = fresh_target(spark)
 
     def load(spec: TableSpec) -> LoadReport:
@@ -230,14 +230,14 @@ def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_load_job(spark: SparkSession, data_dir: str, table_arg: str = "work_orders") -> DataFrame:
     """The load job for one table-name argument; one report row."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     report = load_table(spark, catalog, staged, table_arg, fresh_target(spark))
     return _reports_frame(spark, [report])
 
 
 def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job for every catalog table; one failure stops no other."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     target = fresh_target(spark)
 
     def load(spec: TableSpec) -> LoadReport:
@@ -274,7 +274,7 @@ def load_with_retries(
 
 
 def load_with_retries_job(spark: SparkSession, data_dir: str, table_arg: str = "work_orders") -> DataFrame:
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     return load_with_retries(spark, catalog, staged, table_arg, fresh_target(spark))
 
 
@@ -306,7 +306,7 @@ def typed_archive_export(staged: DataFrame, catalog: Catalog, root: str) -> Data
 
 
 def typed_archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     return typed_archive_export(staged, catalog, fresh_dir(spark, "archive"))
 
 
@@ -337,7 +337,7 @@ def roundtrip_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from stagewise.operators.conform import typed_columns
     from stagewise.sources.staged_files import read_staged_folder, stage_table
 
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     base = fresh_dir(spark, "roundtrip")
 
     def check(spec: TableSpec):

@@ -16,11 +16,11 @@ from stagewise.catalog import Catalog
 from stagewise.operators import conform, quality, runs, staging, state, tasks
 from stagewise.operators.cells import catalog_columns_frame, catalog_tables_frame
 from stagewise.operators.hierarchy import manager_chains
-from stagewise.sources.staged import parse_table, read_catalog, read_staged, read_table
+from stagewise.sources.staged import parse_table, read_catalog, read_staged, read_staged_records, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[Catalog, DataFrame]:
-    return read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_records")
+    return read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
 
 
 # --- parsing and typing one table ------------------------------------------
@@ -124,7 +124,7 @@ def file_skew_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.redelivered_files(read_table(spark, data_dir, "staged_records"))
+    return staging.redelivered_files(read_staged_records(spark, data_dir))
 
 
 def change_volume_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:

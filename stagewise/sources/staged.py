@@ -38,6 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan gives fewer splits.
+
+    Parsing and typing text is CPU-bound; a table stored as a few large row
+    groups would otherwise be parsed by a few tasks.  A scan of many files
+    already has enough splits and is left as it is, so no shuffle is added
+    at scale.  Round-robin repartitioning sorts rows first, so the result is
+    the same on task retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``staged_records``, spread for parallel parsing when needed."""
+    return spread(read_table(spark, data_dir, "staged_records"))
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """Collect the catalog entries of ``source_catalog``."""
     return Catalog.from_dataframe(read_table(spark, data_dir, "source_catalog"))
