@@ -339,3 +339,8 @@ def cast_failure_quarantine_job(
     catalog, staged = _inputs(spark, data_dir)
     sub = Catalog({table: catalog[table]})
     return _quarantine(spark, quality.cast_failure_quarantine(staged, sub), "cast-quarantine", out_dir)
+
+
+def task_completion_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each running task's full load is expected to complete."""
+    return tasks.completion_forecast(read_table(spark, data_dir, "task_polls"))
