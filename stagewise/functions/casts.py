@@ -24,23 +24,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading and trailing white space, removed before numbers, booleans and times.
-_BLANKS = r"^\s+|\s+$"
+# White space removed around numbers, booleans and times: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+_BLANKS = " \t\n\r\f\u000b"
 
 # A plain decimal number with an optional fraction and no exponent.
 _INTEGRAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # A decimal number with optional exponent.
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Special floating point words accepted for doubles.
-_FLOAT_WORDS = r"(?i)^[+-]?(nan|inf|infinity)$"
+# A double: a decimal number with optional exponent, or NaN and infinities.
+_DOUBLE_TEXT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)$"
 # Date, then optionally a time with fraction and then optionally an offset
 # (Z, +hh, +hhmm, +hh:mm).  An offset may only follow a time.
 _TIMESTAMP_TEXT = (
     r"^\d{4}-\d{1,2}-\d{1,2}"
     r"(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
-# The offset at the end of a valid text, after the time's last digits.
-_OFFSET_AT_END = r"(:\d{2}(?:\.\d+)?)\s*(Z|[+-]\d{2}(?::?\d{2})?)$"
+# The offset at the end of a text that has a time, with blanks before it.
+_OFFSET_SUFFIX = r"\s*(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
 # Boolean words, as the staging data spells them.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
@@ -48,14 +49,15 @@ FALSE_WORDS = ("f", "false", "n", "no", "0")
 
 
 def strip_blanks(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, _BLANKS, "")
+    """Remove leading and trailing white space."""
+    return F.btrim(c, F.lit(_BLANKS))
 
 
 def to_integral(c: Column, data_type: T.DataType = T.LongType()) -> Column:
     """Text to a whole number, dropping any fraction toward zero."""
     t = strip_blanks(c)
-    whole = F.regexp_extract(t, r"^([+-]?\d*)", 1)
+    # The text passed the pattern, so the whole part is what precedes any dot.
+    whole = F.substring_index(t, ".", 1)
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(_INTEGRAL_TEXT), whole.try_cast(data_type)).otherwise(
         F.lit(None).cast(data_type)
@@ -72,8 +74,7 @@ def to_decimal(c: Column, precision: int, scale: int) -> Column:
 def to_double(c: Column) -> Column:
     """Text to double; accepts numbers, NaN and infinities."""
     t = strip_blanks(c)
-    ok = t.rlike(_DECIMAL_TEXT) | t.rlike(_FLOAT_WORDS)
-    return F.when(ok, t.try_cast(T.DoubleType())).otherwise(F.lit(None).cast(T.DoubleType()))
+    return F.when(t.rlike(_DOUBLE_TEXT), t.try_cast(T.DoubleType())).otherwise(F.lit(None).cast(T.DoubleType()))
 
 
 def to_boolean(c: Column) -> Column:
@@ -94,8 +95,11 @@ def to_utc_timestamp_ntz(c: Column) -> Column:
     when present, is subtracted so the result is UTC.
     """
     t = strip_blanks(c)
-    offset = F.regexp_extract(t, _OFFSET_AT_END, 2)
-    local = F.regexp_replace(t, _OFFSET_AT_END, "$1")
+    # Only a text with a time (a colon) can carry an offset; a date alone
+    # ends in "-dd", which must not be read as one.
+    suffix = F.when(F.instr(t, ":") > 0, F.regexp_extract(t, _OFFSET_SUFFIX, 0)).otherwise(F.lit(""))
+    offset = strip_blanks(suffix)
+    local = F.substring(t, F.lit(1), F.length(t) - F.length(suffix))
     digits = F.regexp_replace(offset, ":", "")
     hours = F.substring(digits, 2, 2)
     minutes = F.substring(digits, 4, 2)

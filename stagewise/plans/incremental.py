@@ -61,7 +61,7 @@ def pending_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, as_
     return deliveries.checkpoint()
 
 
-def write_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, pending: DataFrame, workers: int = 4) -> None:
+def write_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, pending: DataFrame, workers: int = 8) -> None:
     """Write the typed rows of the pending deliveries into each table's
     target, replacing those deliveries' partitions if already there."""
 
@@ -90,7 +90,7 @@ def record_loaded(pending: DataFrame, state_root: str, run_id: int) -> None:
 
 
 def incremental_load(
-    staged: DataFrame, catalog: Catalog, state_root: str, run_id: int, as_of=None, workers: int = 4
+    staged: DataFrame, catalog: Catalog, state_root: str, run_id: int, as_of=None, workers: int = 8
 ) -> int:
     """Load every delivery staged so far (up to ``as_of`` when given) that
     the ledger does not list.  Returns the number of deliveries loaded."""
@@ -104,14 +104,34 @@ def incremental_load(
 
 def incremental_report(spark: SparkSession, catalog: Catalog, state_root: str) -> DataFrame:
     """Deliveries in the ledger and target rows, per catalog table."""
+    from functools import reduce
+
+    from stagewise.operators.cells import catalog_tables_frame
+
+    tables = F.broadcast(catalog_tables_frame(spark, catalog).select("table_name", "location"))
     ledger = loaded_deliveries(spark, state_root)
-    out = []
-    for spec in catalog:
-        deliveries = 0 if ledger is None else ledger.filter(F.col("location") == spec.location).count()
-        path = f"{state_root}/targets/{spec.name}"
-        rows = spark.read.parquet(path).count() if fs.exists(spark, path) else 0
-        out.append((spec.name, deliveries, rows))
-    return spark.createDataFrame(out, "table_name string, deliveries bigint, rows bigint")
+    if ledger is None:
+        deliveries = spark.createDataFrame([], "location string, deliveries bigint")
+    else:
+        deliveries = ledger.groupBy("location").agg(F.count(F.lit(1)).alias("deliveries"))
+    parts = [
+        spark.read.parquet(f"{state_root}/targets/{t.name}").select(F.lit(t.name).alias("table_name"))
+        for t in catalog
+        if fs.exists(spark, f"{state_root}/targets/{t.name}")
+    ]
+    if parts:
+        rows = reduce(lambda a, b: a.unionByName(b), parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    else:
+        rows = spark.createDataFrame([], "table_name string, rows bigint")
+    return (
+        tables.join(deliveries, "location", "left")
+        .join(rows, "table_name", "left")
+        .select(
+            "table_name",
+            F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        )
+    )
 
 
 def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

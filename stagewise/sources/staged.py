@@ -44,8 +44,8 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing and typing text is CPU-bound; a table stored as a few large row
     groups would otherwise be parsed by a few tasks.  A scan of many files
     already has enough splits and is left as it is, so no shuffle is added
-    at scale.  Round-robin repartitioning sorts rows first, so the result is
-    the same on task retry.
+    at scale.  Rows are placed by a hash of their columns, which needs no
+    sort and gives the same placement on task retry.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
