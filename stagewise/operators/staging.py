@@ -85,6 +85,27 @@ def record_width_audit(staged: DataFrame, tables: DataFrame) -> DataFrame:
     ).filter(F.col("fields") != F.col("expected"))
 
 
+def record_gap_report(staged: DataFrame, tables: DataFrame) -> DataFrame:
+    """Deliveries whose record numbers skip values, a sign of lost records.
+
+    Record numbers are 1-based positions in their file; a delivery whose
+    highest number exceeds its count of distinct numbers is missing the
+    difference.
+    """
+    per_delivery = staged.groupBy("location", "file_name", "staged_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("record_no").alias("_distinct"),
+        F.max("record_no").alias("last_record_no"),
+    )
+    names = F.broadcast(tables.select("location", "table_name"))
+    return (
+        per_delivery.withColumn("missing", F.col("last_record_no") - F.col("_distinct"))
+        .filter(F.col("missing") > 0)
+        .join(names, "location", "left")
+        .select("table_name", "location", "file_name", "staged_at", "records", "last_record_no", "missing")
+    )
+
+
 def marked_changes(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Change rows (see :func:`change_rows`) of marked tables only."""
     return change_rows(staged, Catalog({t.name: t for t in catalog.marked()}))
@@ -223,6 +244,14 @@ GROUP BY f.location, f.file_name, f.deliveries, f.rows
 HAVING max(r.n) > 1
 """
 
+RECORD_GAP_REPORT_SQL = """
+SELECT c.table_name, s.location, s.file_name, s.staged_at, count(*) AS records,
+       max(s.record_no) AS last_record_no, max(s.record_no) - count(DISTINCT s.record_no) AS missing
+FROM staged_records s LEFT JOIN (SELECT DISTINCT table_name, location FROM source_catalog) c USING (location)
+GROUP BY c.table_name, s.location, s.file_name, s.staged_at
+HAVING max(s.record_no) - count(DISTINCT s.record_no) > 0
+"""
+
 PARTITION_BY_ROW_BUDGET_SQL = """
 SELECT c.table_name, count(s.record) AS rows,
        CAST(greatest(1, count(s.record) // 9900 + 1) AS INTEGER) AS partitions

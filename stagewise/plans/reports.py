@@ -123,6 +123,12 @@ def file_skew_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.file_skew_report(staged, catalog_tables_frame(spark, catalog))
 
 
+def record_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries with missing record numbers."""
+    catalog, staged = _inputs(spark, data_dir)
+    return staging.record_gap_report(staged, catalog_tables_frame(spark, catalog))
+
+
 def redelivered_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.redelivered_files(read_staged_records(spark, data_dir))
 
