@@ -156,3 +156,31 @@ def test_windowed_stream_matches_batch_form(spark, scratch):
         ("t", dt.datetime(2026, 1, 5, 12)): 1,
         ("t", dt.datetime(2026, 1, 5, 13)): 1,
     }
+
+
+def test_streaming_task_status_over_several_batches(spark, small_dir, scratch):
+    import glob
+    import os
+    import shutil
+
+    from stagewise.operators.tasks import extract_gate
+    from stagewise.streaming import merge
+
+    polls = read_table(spark, small_dir, "task_polls")
+    src = f"{scratch}/polls"
+    os.makedirs(src)
+    # Three deliveries of polls, the newest first, so late polls arrive last.
+    order = polls.withColumn("_part", F.when(F.col("polled_at") > F.lit("2026-01-09").cast("timestamp_ntz"), 0)
+                             .when(F.col("polled_at") > F.lit("2026-01-07").cast("timestamp_ntz"), 1).otherwise(2))
+    for i in range(3):
+        order.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{scratch}/tmp{i}")
+        (part,) = glob.glob(f"{scratch}/tmp{i}/*.parquet")
+        shutil.copy(part, f"{src}/polls-{i}.parquet")
+        os.utime(f"{src}/polls-{i}.parquet", (1_000_000 + i * 100, 1_000_000 + i * 100))
+    stream = merge.stream_table(spark, src, polls.schema, max_files=1)
+    merge.run_task_status(stream, f"{scratch}/out", f"{scratch}/ck")
+    got = merge.read_snapshot(spark, f"{scratch}/out/status")
+    want = extract_gate(polls)
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    requested = spark.read.parquet(f"{scratch}/out/load_requests").select("task_id").distinct().count()
+    assert requested == want.filter("decision = 'proceed'").count()
