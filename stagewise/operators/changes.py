@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog, TableSpec
 from stagewise.functions.casts import to_utc_timestamp_ntz
+from stagewise.functions.plan import filter_computed
 from stagewise.operators.conform import cast_column
 from stagewise.sources.staged import location_case, parse_all
 
@@ -64,10 +65,10 @@ def latest_changes(changes: DataFrame, keys: list[str], values: list[str] | None
     key columns, ``op``, the ordering columns and the requested values.
     """
     values = values or []
-    usable = changes
+    present = F.col("commit_ts").isNotNull()
     for k in keys:
-        usable = usable.filter(F.col(k).isNotNull())
-    usable = usable.filter(F.col("commit_ts").isNotNull())
+        present = present & F.col(k).isNotNull()
+    usable = filter_computed(changes, present)
     latest = F.max(F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("op"), *[F.col(f"`{v}`") for v in values]))
     return usable.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog
+from stagewise.functions.plan import filter_computed
 from stagewise.operators.changes import change_rows
 from stagewise.sources.staged import field_count
 
@@ -78,11 +79,12 @@ def record_width_audit(staged: DataFrame, tables: DataFrame) -> DataFrame:
     """Non-empty records whose field count differs from the catalog width."""
     cat = F.broadcast(tables.select("location", "table_name", F.col("width").alias("expected")))
     rows = staged.filter(F.col("record") != "").join(cat, "location")
-    return rows.select(
+    counted = rows.select(
         "table_name", "location", "file_name", "record_no", "staged_at",
         field_count(F.col("record")).alias("fields"),
         F.col("expected").cast("int").alias("expected"),
-    ).filter(F.col("fields") != F.col("expected"))
+    )
+    return filter_computed(counted, F.col("fields") != F.col("expected"))
 
 
 def record_gap_report(staged: DataFrame, tables: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def change_volume_by_hour(staged: DataFrame, catalog: Catalog) -> DataFrame:
 def lagged_changes(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Marked-table records with a staging time and a valid commit time,
     with ``lag_us``, the staging delay in microseconds."""
-    ch = marked_changes(staged, catalog).filter(F.col("staged_at").isNotNull() & F.col("commit_ts").isNotNull())
+    ch = filter_computed(marked_changes(staged, catalog), F.col("staged_at").isNotNull() & F.col("commit_ts").isNotNull())
     return ch.withColumn("lag_us", F.timestamp_diff("MICROSECOND", F.col("commit_ts"), F.col("staged_at")))
 
 
@@ -175,7 +177,7 @@ def change_order_audit(staged: DataFrame, catalog: Catalog, chunk_rows: int = 10
     chunks (a small per-chunk table) is added on.
     """
     delivery = ["location", "file_name", "staged_at"]
-    ch = marked_changes(staged, catalog).filter(F.col("commit_ts").isNotNull())
+    ch = filter_computed(marked_changes(staged, catalog), F.col("commit_ts").isNotNull())
     ch = ch.withColumn("_chunk", F.floor(F.col("record_no") / F.lit(chunk_rows))).withColumn(
         "_dkey", F.struct(*delivery)
     )

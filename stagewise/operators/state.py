@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog, TableSpec
+from stagewise.functions.plan import filter_computed
 from stagewise.operators.changes import change_rows, current_rows, latest_changes
 from stagewise.operators.conform import typed_rows
 
@@ -42,7 +43,7 @@ def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> Data
     """
     key = spec.key_column.name
     all_values = [c.name for c in spec.data_columns if c.name not in (key, "commit_ts")]
-    usable = changes.filter(F.col(key).isNotNull() & F.col("commit_ts").isNotNull())
+    usable = filter_computed(changes, F.col(key).isNotNull() & F.col("commit_ts").isNotNull())
     versions = usable.groupBy(key, "commit_ts", "op", *all_values).agg(
         F.min(F.struct("file_name", "record_no")).alias("_pos")
     )
@@ -82,7 +83,7 @@ def current_state_counts(staged: DataFrame, catalog: Catalog, tables: DataFrame)
     distinct records; a record has one key, so summing per table counts
     each record once.
     """
-    changes = keyed_changes(staged, catalog).filter(F.col("key_text").isNotNull())
+    changes = filter_computed(keyed_changes(staged, catalog), F.col("key_text").isNotNull())
     usable = F.col("commit_ts").isNotNull()
     latest = F.max(F.when(usable, F.struct("commit_ts", "file_name", "record_no", "op")))
     per_key = changes.groupBy("table_name", "key_text").agg(
@@ -109,10 +110,9 @@ def hot_keys_by_changes(staged: DataFrame, catalog: Catalog, top: int = 10) -> D
     The rank filter lets Spark insert a partial per-partition limit before
     the shuffle, so each table's keys are not sorted in one task.
     """
+    changed = filter_computed(keyed_changes(staged, catalog), F.col("key_text").isNotNull() & F.col("op").isin("U", "D"))
     per_key = (
-        keyed_changes(staged, catalog)
-        .filter(F.col("key_text").isNotNull() & F.col("op").isin("U", "D"))
-        .select("table_name", "key_text", "location", "file_name", "record_no")
+        changed.select("table_name", "key_text", "location", "file_name", "record_no")
         .distinct()
         .groupBy("table_name", "key_text")
         .agg(F.count(F.lit(1)).alias("changes"))
