@@ -14,6 +14,7 @@ from stagewise.catalog import Catalog, TableSpec
 from stagewise.functions.plan import filter_computed
 from stagewise.operators.changes import change_rows, current_rows, latest_changes
 from stagewise.operators.conform import typed_rows
+from stagewise.operators.ordering import with_next
 
 
 def typed_changes(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -39,7 +40,9 @@ def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> Data
 
     Changes equal in key, commit time, marker and all typed values count
     once; versions are ordered by commit time, file and record number, and
-    each is valid until the next version's commit time.
+    each is valid until the next version's commit time.  The next version
+    is found without gathering a key's versions in one task
+    (:func:`stagewise.operators.ordering.with_next`).
     """
     key = spec.key_column.name
     all_values = [c.name for c in spec.data_columns if c.name not in (key, "commit_ts")]
@@ -47,14 +50,21 @@ def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> Data
     versions = usable.groupBy(key, "commit_ts", "op", *all_values).agg(
         F.min(F.struct("file_name", "record_no")).alias("_pos")
     )
-    order = Window.partitionBy(key).orderBy("commit_ts", "_pos")
-    nxt = F.lead("commit_ts").over(order)
-    return versions.select(
+    # Ties in position (a record redelivered with other content) are broken
+    # by the version's content, so the order is total.
+    versions = versions.select(
+        "*",
+        F.col("_pos.file_name").alias("_file"),
+        F.col("_pos.record_no").alias("_record"),
+        F.xxhash64("op", *[F.col(f"`{v}`") for v in all_values]).alias("_content"),
+    )
+    ordered = with_next(versions, key, ["commit_ts", "_file", "_record", "_content"], "commit_ts", "valid_to")
+    return ordered.select(
         key,
         F.col("commit_ts").alias("valid_from"),
-        nxt.alias("valid_to"),
+        "valid_to",
         "op",
-        (nxt.isNull() & (F.col("op") != "D")).alias("is_current"),
+        (F.col("valid_to").isNull() & (F.col("op") != "D")).alias("is_current"),
         *values,
     )
 

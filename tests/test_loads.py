@@ -184,3 +184,22 @@ def test_streaming_task_status_over_several_batches(spark, small_dir, scratch):
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
     requested = spark.read.parquet(f"{scratch}/out/load_requests").select("task_id").distinct().count()
     assert requested == want.filter("decision = 'proceed'").count()
+
+
+def test_next_in_order_splits_a_hot_key(spark):
+    from stagewise.operators.ordering import with_next
+
+    # One key holds most rows; the others have a few each.
+    rows = [("hot", i) for i in range(5000)] + [(f"k{j}", i) for j in range(50) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    got = with_next(df, "k", ["t"], "t", "nxt", partitions=16)
+    assert got.count() == len(rows)
+    bad = got.filter(
+        ((F.col("k") == "hot") & (F.col("t") < 4999) & (F.col("nxt") != F.col("t") + 1))
+        | ((F.col("k") != "hot") & (F.col("t") < 2) & (F.col("nxt") != F.col("t") + 1))
+        | ((F.col("k") == "hot") & (F.col("t") == 4999) & F.col("nxt").isNotNull())
+        | ((F.col("k") != "hot") & (F.col("t") == 2) & F.col("nxt").isNotNull())
+    )
+    assert bad.count() == 0
+    spread = df.repartitionByRange(16, "k", "t").filter(F.col("k") == "hot").select(F.spark_partition_id()).distinct()
+    assert spread.count() > 1
