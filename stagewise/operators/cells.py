@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog, ColumnSpec, TableSpec
-from stagewise.sources.staged import RECORD_META, location_case, parse_all
+from stagewise.sources.staged import RECORD_META, TABLE_INDEX, location_case, parse_all
 
 CellField = Callable[[TableSpec, ColumnSpec, Column], Column]
 
@@ -55,23 +55,24 @@ def column_cells(
     for pos in sorted(wanted):
         by_table = wanted[pos]
         raw = F.col(f"_c{pos}")
-        present = F.col("location").isin([tables[name].location for name in by_table])
+        positions = {t.name: i for i, t in enumerate(sub)}
+        present = F.col(TABLE_INDEX).isin([positions[name] for name in by_table])
 
         def field(fn, by_table=by_table, raw=raw):
             def value(spec: TableSpec):
                 c = by_table.get(spec.name)
                 return None if c is None else fn(spec, c, raw)
 
-            return location_case(sub, value)
+            return location_case(sub, value, index_column=TABLE_INDEX)
 
         parts = [field(lambda t, c, raw: F.lit(c.name)).alias("col_name"), F.lit(pos).alias("col_pos")]
         parts += [field(fn).alias(name) for name, fn in fields.items()]
         structs.append(F.when(present, F.struct(*parts)))
     meta = [F.col(c) for c in RECORD_META] if keep_meta else []
-    cells = F.filter(F.array(*structs), lambda s: s.isNotNull())
-    return parsed.select("table_name", *meta, F.explode(cells).alias("cell")).select(
-        "table_name", *meta, "cell.*"
-    )
+    # Positions a table lacks give NULL cells; they are dropped after the
+    # explode, which keeps the per-row work in generated code.
+    exploded = parsed.select("table_name", *meta, F.explode(F.array(*structs)).alias("cell"))
+    return exploded.filter(F.col("cell").isNotNull()).select("table_name", *meta, "cell.*")
 
 
 def catalog_columns_frame(spark: SparkSession, catalog: Catalog, include_marker: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from stagewise.catalog import Catalog, TableSpec
 from stagewise.functions.casts import to_utc_timestamp_ntz
 from stagewise.functions.plan import filter_computed
 from stagewise.operators.conform import cast_column
-from stagewise.sources.staged import location_case, parse_all
+from stagewise.sources.staged import TABLE_INDEX, location_case, parse_all
 
 ORDER_COLUMNS = ["commit_ts", "file_name", "record_no"]
 
@@ -39,12 +39,13 @@ def change_rows(staged: DataFrame, catalog: Catalog, keep_empty: bool = False) -
     invalid) and ``key_text``.  One scan and one parse serve all tables.
     """
     parsed = parse_all(staged, catalog, keep_empty=keep_empty)
-    op = location_case(catalog, lambda t: F.col("_c0") if t.has_marker else None)
+    op = location_case(catalog, lambda t: F.col("_c0") if t.has_marker else None, index_column=TABLE_INDEX)
     commit = location_case(
         catalog,
         lambda t: to_utc_timestamp_ntz(F.col(f"_c{t.commit_column.pos}")) if t.commit_column else None,
+        index_column=TABLE_INDEX,
     )
-    key = location_case(catalog, key_text)
+    key = location_case(catalog, key_text, index_column=TABLE_INDEX)
     return parsed.select(
         "table_name",
         "location",

@@ -6,7 +6,8 @@ range-partitioned on (key, order): Spark samples the data and cuts ranges
 inside a hot key, so its rows spread over several tasks.  Within each
 (partition, key) segment the next row comes from a window over that segment;
 the last row of a segment takes the first row of the key's next segment,
-found from one row per segment.
+found from one row per segment.  The segmented rows are checkpointed to the
+shared checkpoint folder between the two passes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagewise.session import shared_dir
+
 
 def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key in ``order``.
@@ -21,8 +24,12 @@ def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str, p
     ``order`` should make rows of a key distinct; the last row gets NULL.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_seg", F.spark_partition_id())
+    # Range bounds come from a sample of the input, whose order may differ
+    # between evaluations; the segmented rows are written once so both uses
+    # below see the same segments, also after an executor is lost.
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_seg", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_seg", key).orderBy(*order)
     last_in_segment = F.lead(F.lit(1)).over(within).isNull()
     rows = ranged.withColumn("_last", last_in_segment).withColumn(out, F.lead(value).over(within))

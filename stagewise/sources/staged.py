@@ -118,47 +118,58 @@ def read_staged(staged: DataFrame, spec: TableSpec, marker_alias: str = "op") ->
     return parsed.select(*out)
 
 
-def location_case(catalog: Catalog, value_by_table, otherwise=None) -> Column:
-    """A CASE over ``location`` choosing a per-table expression.
+def location_case(catalog: Catalog, value_by_table, otherwise=None, index_column: str | None = None) -> Column:
+    """A CASE over the record's table choosing a per-table expression.
 
     Lets one scan of all staged records carry per-table logic (table name,
     typed key, commit time) without a join.  Tables whose expressions are
-    identical share one branch (``location IN (...)``), so the CASE stays
-    as small as the number of distinct expressions.
+    identical share one branch, so the CASE stays as small as the number of
+    distinct expressions.  Branches test ``location``, or, when given, an
+    integer ``index_column`` holding the table's position in ``catalog``
+    (see :func:`parse_all`), which is cheaper to compare than folder text.
     """
-    groups: dict[str, tuple[Column, list[str]]] = {}
-    for spec in catalog:
+    groups: dict[str, tuple[Column, list]] = {}
+    for i, spec in enumerate(catalog):
         v = value_by_table(spec)
         if v is None:
             continue
         key = str(v)
         if key not in groups:
             groups[key] = (v, [])
-        groups[key][1].append(spec.location)
+        groups[key][1].append(i if index_column else spec.location)
+    test = F.col(index_column) if index_column else F.col("location")
     expr = None
-    for v, locations in groups.values():
-        cond = F.col("location").isin(locations) if len(locations) > 1 else F.col("location") == F.lit(locations[0])
+    for v, members in groups.values():
+        cond = test.isin(members) if len(members) > 1 else test == F.lit(members[0])
         expr = F.when(cond, v) if expr is None else expr.when(cond, v)
     if expr is None:
         return F.lit(otherwise)
     return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
 
 
+TABLE_INDEX = "_table_index"
+
+
 def parse_all(staged: DataFrame, catalog: Catalog, keep_empty: bool = False) -> DataFrame:
     """Parse every staged record of every catalog table in one pass.
 
     Records are parsed to the widest catalog width; ``table_name`` comes
-    from the record's location.  Rows of folders not in the catalog are
-    dropped.  Field positions beyond a table's own width are ignored by
-    callers that bind to the catalog.
+    from the record's location, and ``_table_index`` is the table's position
+    in ``catalog`` for :func:`location_case`.  Rows of folders not in the
+    catalog are dropped.  Field positions beyond a table's own width are
+    ignored by callers that bind to the catalog.
     """
     rows = staged.filter(F.col("location").isin([t.location for t in catalog]))
     if not keep_empty:
         rows = rows.filter(F.col("record") != F.lit(""))
-    table_name = location_case(catalog, lambda t: F.lit(t.name))
-    return rows.select(
+    positions = {t.name: i for i, t in enumerate(catalog)}
+    index = location_case(catalog, lambda t: F.lit(positions[t.name]))
+    with_index = rows.select("*", index.alias(TABLE_INDEX))
+    table_name = location_case(catalog, lambda t: F.lit(t.name), index_column=TABLE_INDEX)
+    return with_index.select(
         table_name.alias("table_name"),
+        TABLE_INDEX,
         *RECORD_META,
         "record",
         parse_fields(F.col("record"), catalog.max_width).alias("f"),
-    ).select("table_name", *RECORD_META, "record", "f.*")
+    ).select("table_name", TABLE_INDEX, *RECORD_META, "record", "f.*")
