@@ -47,8 +47,14 @@ def spread(df: DataFrame) -> DataFrame:
     at scale.  Rows are placed by a hash of their columns, which needs no
     sort and gives the same placement on task retry.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
