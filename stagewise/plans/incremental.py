@@ -141,7 +141,7 @@ def incremental_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     second picks up the rest, including deliveries without a staging time.
     """
     catalog = read_catalog(spark, data_dir)
-    staged = read_staged_records(spark, data_dir)
+    staged = read_staged_records(spark, data_dir, reused=True)
     root = fresh_dir(spark, "incremental")
     cut = staged.agg(F.percentile_approx("staged_at", 0.5)).first()[0]
     incremental_load(staged, catalog, root, run_id=1, as_of=cut)

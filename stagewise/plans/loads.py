@@ -191,7 +191,7 @@ def partition_by_row_budget_job(spark: SparkSession, data_dir: str) -> DataFrame
 def exact_row_budget_job(spark: SparkSession, data_dir: str, budget: int = BUDGET) -> DataFrame:
     """Split each table's typed rows into partitions of at most ``budget``
     rows and report the largest partition actually produced."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
 
     def split(spec: TableSpec):
         parted, parts = exact_row_partitions(typed_rows(staged, spec), budget)
@@ -217,7 +217,7 @@ def preview_loaded_rows_job(spark: SparkSession, data_dir: str, table: str = "wo
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table into a fresh target and compare row counts."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
     target = fresh_target(spark)
 
     def load(spec: TableSpec) -> LoadReport:
@@ -237,7 +237,7 @@ def table_load_job(spark: SparkSession, data_dir: str, table_arg: str = "work_or
 
 def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job for every catalog table; one failure stops no other."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
     target = fresh_target(spark)
 
     def load(spec: TableSpec) -> LoadReport:
@@ -306,7 +306,7 @@ def typed_archive_export(staged: DataFrame, catalog: Catalog, root: str) -> Data
 
 
 def typed_archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
     return typed_archive_export(staged, catalog, fresh_dir(spark, "archive"))
 
 
@@ -337,7 +337,7 @@ def roundtrip_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from stagewise.operators.conform import typed_columns
     from stagewise.sources.staged_files import read_staged_folder, stage_table
 
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
     base = fresh_dir(spark, "roundtrip")
 
     def check(spec: TableSpec):

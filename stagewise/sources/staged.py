@@ -59,9 +59,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``staged_records``, spread for parallel parsing when needed."""
-    return spread(read_table(spark, data_dir, "staged_records"))
+def read_staged_records(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """``staged_records``, spread for parallel parsing when needed.
+
+    ``reused`` is for jobs that read the records many times (one load per
+    table): a spread table, which is small since it has few splits, is then
+    written once to the checkpoint folder and every pass reads that copy.
+    A table with many splits is read directly, each pass pruned to its
+    folder by the scan.
+    """
+    raw = read_table(spark, data_dir, "staged_records")
+    spread_rows = spread(raw)
+    if not reused or spread_rows is raw:
+        return spread_rows
+    from stagewise.session import shared_dir
+
+    shared_dir(spark)
+    return spread_rows.checkpoint()
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
