@@ -235,10 +235,11 @@ def table_load_job(spark: SparkSession, data_dir: str, table_arg: str = "work_or
     return _reports_frame(spark, [report])
 
 
-def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load job for every catalog table; one failure stops no other."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
-    target = fresh_target(spark)
+def all_tables_load(spark: SparkSession, catalog: Catalog, staged: DataFrame, target) -> DataFrame:
+    """Run the load job for every catalog table; a failure stops no other.
+
+    One row per table: counts, whether they match, and the error, if any.
+    """
 
     def load(spec: TableSpec) -> LoadReport:
         try:
@@ -255,6 +256,12 @@ def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports_frame(spark, map_concurrently(load, catalog), with_error=True)
 
 
+def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load job for every catalog table into fresh targets."""
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    return all_tables_load(spark, catalog, staged, fresh_target(spark))
+
+
 def load_with_retries(
     spark: SparkSession, catalog: Catalog, staged: DataFrame, table_arg: str, target, attempts: int = 3
 ) -> DataFrame:

@@ -203,3 +203,17 @@ def test_next_in_order_splits_a_hot_key(spark):
     assert bad.count() == 0
     spread = df.repartitionByRange(16, "k", "t").filter(F.col("k") == "hot").select(F.spark_partition_id()).distinct()
     assert spread.count() > 1
+
+
+def test_all_tables_load_isolates_a_failing_table(spark, small_dir):
+    catalog = read_catalog(spark, small_dir)
+    staged = read_table(spark, small_dir, "staged_records")
+    target = loads.fresh_target(spark)
+    # A target that already exists makes that table's load fail.
+    target.create(catalog["depots"])
+    report = {r.table_name: r for r in loads.all_tables_load(spark, catalog, staged, target).collect()}
+    assert len(report) == len(catalog)
+    assert report["depots"].error is not None and not report["depots"].matches
+    assert report["depots"].target_rows == 0
+    others = [r for name, r in report.items() if name != "depots"]
+    assert all(r.matches and r.error is None for r in others)
