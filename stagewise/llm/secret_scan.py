@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.llm.bpe import text_slices
+from stagewise.llm.tables import sampled_texts
 
 #: Kind, pattern, the group that holds the secret, its least length.
 PATTERNS = (
@@ -257,7 +258,7 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 1_000) -> Se
     has_run = text.rlike(r"[0-9]\S{5}")
     sample = []
     for rows in (docs.where(has_find), docs.where(has_run & ~has_find)):
-        sample += rows.select(text.alias("text")).orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
+        sample += sampled_texts(rows.select(text.alias("text")), ["text"], max_texts)
     return fit([row.text for row in sample])
 
 

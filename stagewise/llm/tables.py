@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from stagewise.session import fresh_dir
 
@@ -16,3 +17,16 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sampled_texts(rows: DataFrame, columns: list[str], size: int) -> list[Row]:
+    """At most ``size`` rows on the driver, those whose ``text`` has the smallest hash.
+
+    The hashes alone decide first, so that tasks send no more texts than are taken.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64("text"))
+    last = hashed.select("_hash").orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
+    if last is None:
+        return []
+    taken = hashed.where(F.col("_hash") <= last).select("_hash", *columns).limit(size)
+    return sorted(taken.repartition(1).collect(), key=lambda row: (row["_hash"], row["text"]))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.llm.bpe import text_slices
+from stagewise.llm.tables import sampled_texts
 
 #: Interchangeable mentions of people, each with its neutral noun at the end.
 IDENTITY_TERMS = (
@@ -155,11 +156,7 @@ def train(
     sample = [
         row
         for label in (0, 1)
-        for row in labelled.where(F.col("toxic") == label)
-        .select("text", "toxic")
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(max_texts)
-        .collect()
+        for row in sampled_texts(labelled.where(F.col("toxic") == label), ["text", "toxic"], max_texts)
     ]
     return fit([row.text for row in sample], [row.toxic for row in sample], terms)
 
