@@ -19,7 +19,6 @@ through untouched.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -289,7 +288,3 @@ def decode_ids(
 
     out = T.StructType([*rows.schema.fields, T.StructField(decoded_col, T.BinaryType())])
     return rows.mapInArrow(decode, out)
-
-
-def sha256_hex(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
