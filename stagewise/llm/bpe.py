@@ -37,7 +37,7 @@ SPLIT_PATTERN = (
 )
 #: Pieces longer than this are encoded without being remembered.
 MEMO_PIECE_CHARS = 64
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 400_000
 
 _MASK = (1 << 64) - 1
 

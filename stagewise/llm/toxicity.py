@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.llm.bpe import text_slices
-from stagewise.llm.tables import sampled_texts
 
 #: Interchangeable mentions of people, each with its neutral noun at the end.
 IDENTITY_TERMS = (
@@ -148,16 +147,17 @@ def train(
     terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fits on texts of ``docs`` joined with (doc_id, toxic) of ``labels``."""
-    labelled = (
-        docs.select("doc_id", "text")
-        .join(labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)), "doc_id")
-        .where(F.col("text").isNotNull())
-    )
-    sample = [
-        row
+    # Ids and hashes choose the sample, so no text is shuffled.
+    hashes = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_hash"))
+    labelled = hashes.join(labels.select("doc_id", "toxic"), "doc_id")
+    chosen = [
+        (row.doc_id, label)
         for label in (0, 1)
-        for row in sampled_texts(labelled.where(F.col("toxic") == label), ["text", "toxic"], max_texts)
+        for row in labelled.where(F.col("toxic") == label).orderBy("_hash", "doc_id").limit(max_texts).collect()
     ]
+    wanted = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(wanted), "doc_id").limit(2 * max_texts)
+    sample = sorted(texts.repartition(1).collect())
     return fit([row.text for row in sample], [row.toxic for row in sample], terms)
 
 
