@@ -120,7 +120,10 @@ def change_volume_by_hour(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """
     ch = marked_changes(staged, catalog).dropDuplicates(["location", "file_name", "record_no"])
     ch = ch.filter(F.col("commit_ts").isNotNull())
-    hour = F.date_trunc("hour", F.col("commit_ts")).cast("timestamp_ntz")
+    # Built from its parts, as truncation would go through the session's time zone.
+    hour = F.expr(
+        "make_timestamp_ntz(year(commit_ts), month(commit_ts), day(commit_ts), hour(commit_ts), 0, 0)"
+    )
     return ch.groupBy("table_name", hour.alias("hour")).agg(
         F.count(F.when(F.col("op") == "I", 1)).alias("inserts"),
         F.count(F.when(F.col("op") == "U", 1)).alias("updates"),

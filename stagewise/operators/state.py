@@ -165,12 +165,13 @@ def orphan_references(
     """References in current child rows that match no current parent row.
 
     ``current`` maps child table names to their current rows.  The anti
-    join shuffles both sides on the reference, so it scales with the data.
+    join sees one counted row per table and reference, however often a
+    reference occurs.
     """
     parents = parent.select(F.col(ref_col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
     refs = None
     for name, rows in current.items():
         r = rows.filter(F.col(ref_col).isNotNull()).select(F.lit(name).alias("table_name"), F.col(ref_col))
         refs = r if refs is None else refs.unionByName(r)
-    orphans = refs.join(parents, refs[ref_col] == parents["_ref"], "left_anti")
-    return orphans.groupBy("table_name", ref_col).agg(F.count(F.lit(1)).alias("rows"))
+    counted = refs.groupBy("table_name", ref_col).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(parents, counted[ref_col] == parents["_ref"], "left_anti")

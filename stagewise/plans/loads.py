@@ -191,7 +191,7 @@ def partition_by_row_budget_job(spark: SparkSession, data_dir: str) -> DataFrame
 def exact_row_budget_job(spark: SparkSession, data_dir: str, budget: int = BUDGET) -> DataFrame:
     """Split each table's typed rows into partitions of at most ``budget``
     rows and report the largest partition actually produced."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
 
     def split(spec: TableSpec):
         parted, parts = exact_row_partitions(typed_rows(staged, spec), budget)
@@ -217,7 +217,7 @@ def preview_loaded_rows_job(spark: SparkSession, data_dir: str, table: str = "wo
 
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table into a fresh target and compare row counts."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     target = fresh_target(spark)
 
     def load(spec: TableSpec) -> LoadReport:
@@ -230,11 +230,17 @@ def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_load_job(spark: SparkSession, data_dir: str, table_arg: str = "work_orders") -> DataFrame:
     """The load job for one table-name argument; one report row."""
+    check_identifier(table_arg)
     catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     report = load_table(spark, catalog, staged, table_arg, fresh_target(spark))
     return _reports_frame(spark, [report])
 
 
+def short_error(error: Exception) -> str:
+    """The error's class and the first line of its message."""
+    return f"{type(error).__name__}: {(str(error).splitlines() or [''])[0]}"
+
+
 def all_tables_load(spark: SparkSession, catalog: Catalog, staged: DataFrame, target) -> DataFrame:
     """Run the load job for every catalog table; a failure stops no other.
 
@@ -242,6 +248,7 @@ def all_tables_load(spark: SparkSession, catalog: Catalog, staged: DataFrame, ta
     """
 
     def load(spec: TableSpec) -> LoadReport:
+        taken = target.exists(spec.name)
         try:
             return load_table(spark, catalog, staged, spec.name, target)
         except Exception as e:  # one table's failure is reported, not raised
@@ -250,31 +257,42 @@ def all_tables_load(spark: SparkSession, catalog: Catalog, staged: DataFrame, ta
                 n = source_row_count(staged, spec)
             except Exception:
                 pass
-            target_rows = target.count(spec.name) if target.exists(spec.name) else None
-            return LoadReport(spec.name, n, target_rows, f"{type(e).__name__}: {str(e)[:200]}")
+            # A table that was there before is not this load's result.
+            loaded = not taken and target.exists(spec.name)
+            return LoadReport(spec.name, n, target.count(spec.name) if loaded else None, short_error(e))
 
     return _reports_frame(spark, map_concurrently(load, catalog), with_error=True)
 
 
 def all_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job for every catalog table into fresh targets."""
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     return all_tables_load(spark, catalog, staged, fresh_target(spark))
 
 
 def load_with_retries(
     spark: SparkSession, catalog: Catalog, staged: DataFrame, table_arg: str, target, attempts: int = 3
 ) -> DataFrame:
-    """Reload a table until source and target counts agree, replacing the
-    partial target after each failed attempt.  One row per attempt."""
+    """Load a table until source and target counts agree; one row per attempt.
+
+    Any failed attempt is followed by another on a fresh target.  A target that
+    exists before the first attempt is never dropped: the job fails at once.
+    """
+    check_identifier(table_arg)
+    if target.exists(table_arg):
+        raise ValueError(f"target {table_arg!r} exists already")
+    spec = catalog.resolve(table_arg)
+    if spec is None:
+        raise KeyError(f"table {table_arg!r} is not in the catalog")
     out = []
     for attempt in range(1, attempts + 1):
         try:
-            r = load_table(spark, catalog, staged, table_arg, target, replace=attempt > 1 or target.exists(table_arg))
+            r = load_table(spark, catalog, staged, table_arg, target, replace=attempt > 1)
             out.append((r.table_name, attempt, r.source_rows, r.target_rows, True, None))
             break
-        except CountMismatch as e:
-            out.append((table_arg, attempt, None, None, False, str(e)))
+        except Exception as e:  # reported, and tried again
+            rows = target.count(spec.name) if target.exists(spec.name) else None
+            out.append((spec.name, attempt, source_row_count(staged, spec), rows, False, short_error(e)))
     return spark.createDataFrame(
         out, "table_name string, attempt int, source_rows bigint, target_rows bigint, matches boolean, error string"
     )
@@ -313,7 +331,7 @@ def typed_archive_export(staged: DataFrame, catalog: Catalog, root: str) -> Data
 
 
 def typed_archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     return typed_archive_export(staged, catalog, fresh_dir(spark, "archive"))
 
 
@@ -344,7 +362,7 @@ def roundtrip_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from stagewise.operators.conform import typed_columns
     from stagewise.sources.staged_files import read_staged_folder, stage_table
 
-    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir, reused=True)
+    catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     base = fresh_dir(spark, "roundtrip")
 
     def check(spec: TableSpec):

@@ -38,44 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gives fewer splits.
-
-    Parsing and typing text is CPU-bound; a table stored as a few large row
-    groups would otherwise be parsed by a few tasks.  A scan of many files
-    already has enough splits and is left as it is, so no shuffle is added
-    at scale.  Rows are placed by a hash of their columns, which needs no
-    sort and gives the same placement on task retry.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_staged_records(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """``staged_records``, spread for parallel parsing when needed.
-
-    ``reused`` is for jobs that read the records many times (one load per
-    table): a spread table, which is small since it has few splits, is then
-    written once to the checkpoint folder and every pass reads that copy.
-    A table with many splits is read directly, each pass pruned to its
-    folder by the scan.
+def read_staged_records(spark: SparkSession, data_dir: str, parse_tasks: int | None = None) -> DataFrame:
+    """``staged_records`` as the scan splits it.
+
+    Parsing and typing text is CPU-bound.  A caller whose table is stored as a
+    few large row groups may ask for ``parse_tasks`` tasks, which always shuffles
+    the record text once.
     """
-    raw = read_table(spark, data_dir, "staged_records")
-    spread_rows = spread(raw)
-    if not reused or spread_rows is raw:
-        return spread_rows
-    from stagewise.session import shared_dir
-
-    shared_dir(spark)
-    return spread_rows.checkpoint()
+    records = read_table(spark, data_dir, "staged_records")
+    return records if parse_tasks is None else records.repartition(parse_tasks)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:

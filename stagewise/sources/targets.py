@@ -77,6 +77,11 @@ class TableStoreTarget:
         return self.read(name).count()
 
 
+def _quoted(text: str) -> str:
+    """Text as an SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
 class JdbcTarget:
     """Targets in a relational database reached over JDBC."""
 
@@ -124,6 +129,14 @@ class JdbcTarget:
         """Execute the catalog's target DDL; fails if the table exists."""
         self.execute(spec.target_ddl(self.schema))
 
+    def exists(self, name: str) -> bool:
+        """Whether the database's catalog lists the table."""
+        where = f"table_name = {_quoted(name.lower())}"
+        if self.schema:
+            where += f" AND table_schema = {_quoted(self.schema)}"
+        listed = f"(SELECT table_name FROM information_schema.tables WHERE {where}) t"
+        return bool(self.spark.read.jdbc(self.url, listed, properties=self.properties).take(1))
+
     def drop(self, name: str) -> None:
         self.execute(f"DROP TABLE IF EXISTS {self._table(name)}")
 

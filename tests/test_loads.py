@@ -214,6 +214,6 @@ def test_all_tables_load_isolates_a_failing_table(spark, small_dir):
     report = {r.table_name: r for r in loads.all_tables_load(spark, catalog, staged, target).collect()}
     assert len(report) == len(catalog)
     assert report["depots"].error is not None and not report["depots"].matches
-    assert report["depots"].target_rows == 0
+    assert report["depots"].target_rows is None
     others = [r for name, r in report.items() if name != "depots"]
     assert all(r.matches and r.error is None for r in others)
