@@ -30,6 +30,21 @@ def select_columns(
     return [(t, c) for t in catalog for c in t.data_columns if keep(t, c)]
 
 
+def with_missing_columns(
+    counts: DataFrame, columns: Iterable[tuple[TableSpec, ColumnSpec]], **constants: Callable[[ColumnSpec], str]
+) -> DataFrame:
+    """One row of ``counts`` per column, also for tables without any record.
+
+    Missing ``bigint`` columns are counts and become 0, others stay NULL;
+    ``constants`` give columns that follow from the catalog alone.
+    """
+    known = ["table_name", "col_name", *constants]
+    rows = [(t.name, c.name, *(value(c) for value in constants.values())) for t, c in columns]
+    frame = counts.sparkSession.createDataFrame(rows, ", ".join(f"{name} string" for name in known))
+    zeros = [name for name, kind in counts.dtypes if kind == "bigint"]
+    return frame.join(counts, known, "left").select(counts.columns).fillna(0, zeros)
+
+
 def column_cells(
     staged: DataFrame,
     catalog: Catalog,

@@ -153,10 +153,12 @@ def approx_distinct_keys(staged: DataFrame, catalog: Catalog, rsd: float = 0.008
     With ``rsd`` 0.8% the 95% error bound is under 2%; the sketch is merged
     map-side, so memory per table stays fixed however many keys there are.
     """
-    return change_rows(staged, catalog).groupBy("table_name").agg(
+    counts = change_rows(staged, catalog).groupBy("table_name").agg(
         F.approx_count_distinct("key_text", rsd).cast("bigint").alias("approx_keys"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
+    tables = staged.sparkSession.createDataFrame([(t.name,) for t in catalog], "table_name string")
+    return tables.join(counts, "table_name", "left").fillna(0)
 
 
 def orphan_references(

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stagewise.catalog import Catalog
 from stagewise.functions.jsontext import json_shape
+from stagewise.operators import quality
 from stagewise.operators.staging import change_volume_by_hour
-from stagewise.operators.state import orphan_references
+from stagewise.operators.state import approx_distinct_keys, orphan_references
 from stagewise.plans import loads
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table
 
@@ -66,3 +68,34 @@ def test_hours_do_not_depend_on_the_session_zone(spark, small_dir):
         assert sorted(map(str, change_volume_by_hour(moved, catalog).collect())) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_tables_without_records_keep_their_rows(spark, small_dir):
+    catalog, staged = read_catalog(spark, small_dir), read_table(spark, small_dir, "staged_records")
+    gone = catalog["route_legs"].location
+    left = staged.where(F.col("location") != gone)
+    for report in (
+        quality.column_profile,
+        quality.approx_column_profile,
+        quality.truncation_loss_report,
+        quality.target_type_conformance,
+        quality.bad_json_values,
+        quality.numeric_rounding_loss,
+        approx_distinct_keys,
+    ):
+        full, partial = report(staged, catalog), report(left, catalog)
+        assert partial.columns == full.columns
+        assert partial.count() == full.count(), report.__name__
+    assert approx_distinct_keys(left, catalog).where("table_name = 'route_legs'").first().exact_rows == 0
+
+
+def test_rounding_loss_of_long_decimals(spark, small_dir):
+    # Made-up catalog entry and records: 25 whole digits, and a value that loses its fraction.
+    rows = [("t", "d", "/t/", 0, "amount", "decimal(30,0)")]
+    schema = "table_name string, database_name string, location string, col_pos int, col_name string, col_type string"
+    catalog = Catalog.from_dataframe(spark.createDataFrame(rows, schema))
+    records = [("/t/", "f", i, None, text) for i, text in enumerate(["1234567890123456789012345", "12.7", "3"])]
+    staged = spark.createDataFrame(
+        records, "location string, file_name string, record_no long, staged_at timestamp, record string"
+    )
+    assert quality.numeric_rounding_loss(staged, catalog).first().changed == 1
