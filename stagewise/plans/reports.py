@@ -16,6 +16,7 @@ from stagewise.catalog import Catalog
 from stagewise.operators import conform, quality, runs, staging, state, tasks
 from stagewise.operators.cells import catalog_columns_frame, catalog_tables_frame
 from stagewise.operators.hierarchy import manager_chains
+from stagewise.plans import loads
 from stagewise.sources.staged import parse_table, read_catalog, read_staged, read_staged_records, read_table
 
 
@@ -339,11 +340,16 @@ def record_width_audit_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def cast_failure_quarantine_job(
-    spark: SparkSession, data_dir: str, table: str = "work_orders", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "work_orders", out_dir: str | None = None, target=None
 ) -> DataFrame:
-    """Quarantine every value of one table lost to its cast, with its origin."""
+    """Quarantine every value of one table lost to its cast, with its origin.
+
+    The typed rows are loaded regardless, into ``target`` or a fresh one.
+    """
     catalog, staged = _inputs(spark, data_dir)
-    sub = Catalog({table: catalog[table]})
+    spec = catalog[table]
+    loads.create_and_load(target or loads.fresh_target(spark), spec, conform.typed_rows(staged, spec))
+    sub = Catalog({table: spec})
     return _quarantine(spark, quality.cast_failure_quarantine(staged, sub), "cast-quarantine", out_dir)
 
 

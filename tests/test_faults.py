@@ -8,7 +8,7 @@ from stagewise.functions.jsontext import json_shape
 from stagewise.operators import quality
 from stagewise.operators.staging import change_volume_by_hour
 from stagewise.operators.state import approx_distinct_keys, orphan_references
-from stagewise.plans import loads
+from stagewise.plans import loads, reports
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table
 
 
@@ -99,3 +99,11 @@ def test_rounding_loss_of_long_decimals(spark, small_dir):
         records, "location string, file_name string, record_no long, staged_at timestamp, record string"
     )
     assert quality.numeric_rounding_loss(staged, catalog).first().changed == 1
+
+
+def test_quarantine_loads_the_typed_rows_too(spark, small_dir):
+    catalog, staged = read_catalog(spark, small_dir), read_table(spark, small_dir, "staged_records")
+    target = loads.fresh_target(spark)
+    lost = reports.cast_failure_quarantine_job(spark, small_dir, "work_orders", target=target)
+    assert lost.count() > 0
+    assert target.count("work_orders") == loads.source_row_count(staged, catalog["work_orders"])
