@@ -10,7 +10,8 @@ catalog type into something usable:
 Both rules read the type lower-cased with blanks removed, and both apply the
 ID-name rule: a column whose lower-cased name contains ``id`` anywhere (so
 ``paid_amount``, ``width`` and ``is_valid`` too) becomes a whole number when
-its type is numeric-like and text otherwise.
+its type is numeric-like and text otherwise.  ``TableSpec.with_id_rule`` limits
+the rule to names with ``id`` as a whole word (``token``) or turns it ``off``.
 
 The catalog itself is metadata: one row per declared column.  It is collected
 to the Spark driver once, to build the per-table projections; it never grows
@@ -20,7 +21,7 @@ with the staged data.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -42,15 +43,23 @@ def normalize_type(catalog_type: str) -> str:
     return re.sub(r"\s+", "", catalog_type or "").lower()
 
 
-def is_id_name(name: str) -> bool:
-    """The ID-name rule: the lower-cased name contains ``id``."""
-    return "id" in (name or "").lower()
+# Which names the ID rule holds for: any that contain ``id``, only those with
+# ``id`` as a whole word between underscores, or none.
+ID_RULES = ("contains", "token", "off")
 
 
-def engine_type(name: str, catalog_type: str) -> T.DataType:
+def is_id_name(name: str, id_rule: str = "contains") -> bool:
+    """Whether the ID-name rule holds for a column's lower-cased name."""
+    lowered = (name or "").lower()
+    if id_rule == "token":
+        return "id" in lowered.split("_")
+    return id_rule == "contains" and "id" in lowered
+
+
+def engine_type(name: str, catalog_type: str, id_rule: str = "contains") -> T.DataType:
     """Spark type the staged text of a column is cast to."""
     t = normalize_type(catalog_type)
-    if is_id_name(name):
+    if is_id_name(name, id_rule):
         if t.startswith("decimal") or t in _ID_WHOLE_NUMBER_TYPES:
             return T.LongType()
         return T.StringType()
@@ -88,11 +97,11 @@ def engine_type_name(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-def target_type(name: str, catalog_type: str) -> str:
+def target_type(name: str, catalog_type: str, id_rule: str = "contains") -> str:
     """Column type of the target's DDL (PostgreSQL-compatible spelling)."""
     t = normalize_type(catalog_type)
     sized = _SIZED.match(t)
-    if is_id_name(name):
+    if is_id_name(name, id_rule):
         if t.startswith("decimal") or t in _ID_WHOLE_NUMBER_TYPES:
             return "BIGINT"
         if sized:
@@ -147,6 +156,7 @@ class ColumnSpec:
     name: str
     pos: int
     catalog_type: str
+    id_rule: str = "contains"
 
     @property
     def normalized_type(self) -> str:
@@ -154,11 +164,11 @@ class ColumnSpec:
 
     @property
     def is_id(self) -> bool:
-        return is_id_name(self.name)
+        return is_id_name(self.name, self.id_rule)
 
     @property
     def data_type(self) -> T.DataType:
-        return engine_type(self.name, self.catalog_type)
+        return engine_type(self.name, self.catalog_type, self.id_rule)
 
     @property
     def type_name(self) -> str:
@@ -166,7 +176,7 @@ class ColumnSpec:
 
     @property
     def target_type(self) -> str:
-        return target_type(self.name, self.catalog_type)
+        return target_type(self.name, self.catalog_type, self.id_rule)
 
     @property
     def is_nested(self) -> bool:
@@ -212,6 +222,12 @@ class TableSpec:
         data = self.data_columns
         return data[1] if self.commit_column is not None else data[0]
 
+    def with_id_rule(self, id_rule: str) -> TableSpec:
+        """The same table, typed under another ID-name rule (``ID_RULES``)."""
+        if id_rule not in ID_RULES:
+            raise ValueError(f"unknown ID rule {id_rule!r}")
+        return replace(self, columns=tuple(replace(c, id_rule=id_rule) for c in self.columns))
+
     def column(self, name: str) -> ColumnSpec:
         for c in self.columns:
             if c.name == name:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog
 from stagewise.functions.plan import filter_computed
+from stagewise.functions.times import micros_between, start_of_hour
 from stagewise.operators.changes import change_rows
 from stagewise.sources.staged import field_count
 
@@ -120,11 +121,7 @@ def change_volume_by_hour(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """
     ch = marked_changes(staged, catalog).dropDuplicates(["location", "file_name", "record_no"])
     ch = ch.filter(F.col("commit_ts").isNotNull())
-    # Built from its parts, as truncation would go through the session's time zone.
-    hour = F.expr(
-        "make_timestamp_ntz(year(commit_ts), month(commit_ts), day(commit_ts), hour(commit_ts), 0, 0)"
-    )
-    return ch.groupBy("table_name", hour.alias("hour")).agg(
+    return ch.groupBy("table_name", start_of_hour(F.col("commit_ts")).alias("hour")).agg(
         F.count(F.when(F.col("op") == "I", 1)).alias("inserts"),
         F.count(F.when(F.col("op") == "U", 1)).alias("updates"),
         F.count(F.when(F.col("op") == "D", 1)).alias("deletes"),
@@ -135,7 +132,7 @@ def lagged_changes(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Marked-table records with a staging time and a valid commit time,
     with ``lag_us``, the staging delay in microseconds."""
     ch = filter_computed(marked_changes(staged, catalog), F.col("staged_at").isNotNull() & F.col("commit_ts").isNotNull())
-    return ch.withColumn("lag_us", F.timestamp_diff("MICROSECOND", F.col("commit_ts"), F.col("staged_at")))
+    return ch.withColumn("lag_us", micros_between(F.col("commit_ts"), F.col("staged_at")))
 
 
 def late_change_report(staged: DataFrame, catalog: Catalog, tables: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog, TableSpec
 from stagewise.functions.identifiers import check_identifier
+from stagewise.operators.cells import catalog_tables_frame
 from stagewise.operators.compare import same_bag
-from stagewise.operators.conform import typed_rows
+from stagewise.operators.conform import typed_columns, typed_rows
 from stagewise.operators.partitioning import (
     BUDGET,
     exact_row_partitions,
+    partition_by_rows,
     partition_sizes,
     row_budget_partitions,
     row_budget_partitions_col,
@@ -31,6 +33,7 @@ from stagewise.operators.partitioning import (
 from stagewise.plans.parallel import map_concurrently
 from stagewise.session import fresh_dir, fresh_name
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table, table_records
+from stagewise.sources.staged_files import read_staged_folder, stage_table
 from stagewise.sources.targets import BATCH_ROWS, TableStoreTarget
 
 log = logging.getLogger(__name__)
@@ -86,7 +89,7 @@ class CountMismatch(RuntimeError):
 def load_table(
     spark: SparkSession,
     catalog: Catalog,
-    staged: DataFrame,
+    staged: DataFrame | None,
     table_arg: str,
     target,
     replace: bool = False,
@@ -94,6 +97,9 @@ def load_table(
 ) -> LoadReport:
     """The whole load job for one table-name argument.
 
+    Records come from ``staged``, or, when that is None, from the CSV files in
+    the folder that the catalog names for the table.
+
     Validates the argument, resolves it in the catalog (case ignored),
     creates (or replaces) the target, appends typed rows, reads the target
     back, logs a short preview and raises :class:`CountMismatch` when the
@@ -103,8 +109,12 @@ def load_table(
     spec = catalog.resolve(table_arg)
     if spec is None:
         raise KeyError(f"table {table_arg!r} is not in the catalog")
-    rows = typed_rows(staged, spec)
-    n = source_row_count(staged, spec)
+    if staged is None:
+        rows = read_staged_folder(spark, spec).select(*typed_columns(spec))
+        n = rows.count()
+    else:
+        rows = typed_rows(staged, spec)
+        n = source_row_count(staged, spec)
     (replace_load if replace else create_and_load)(target, spec, rows, n)
     back = target.read(spec.name)
     for r in back.limit(preview_rows).collect():
@@ -171,11 +181,20 @@ def read_target_job(spark: SparkSession, data_dir: str, table: str = "sensor_bat
     return target.read(spec.name, split_column=spec.key_column.name)
 
 
-def partition_by_row_budget_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and budgeted write partitions of every catalog table."""
+def partition_by_row_budget_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows and budgeted write partitions of every catalog table.
+
+    The typed rows of each table are also spread evenly over that many
+    partitions, one file each, in ``<out_dir>/<table_name>``.
+    """
     catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
-    from stagewise.operators.cells import catalog_tables_frame
+    root = out_dir or fresh_dir(spark, "row-budget")
+
+    def spread(spec: TableSpec) -> None:
+        rows = partition_by_rows(typed_rows(staged, spec), source_row_count(staged, spec))
+        rows.write.parquet(f"{root}/{spec.name}")
 
+    map_concurrently(spread, catalog)
     tables = catalog_tables_frame(spark, catalog)
     counts = (
         staged.filter(F.col("record") != "")
@@ -337,9 +356,6 @@ def typed_archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_table_export_job(spark: SparkSession, data_dir: str, table: str = "load_runs") -> DataFrame:
     """Stage a typed table as CSV with a catalog entry and read it back."""
-    from stagewise.operators.conform import typed_columns
-    from stagewise.sources.staged_files import read_staged_folder, stage_table
-
     df = read_table(spark, data_dir, table)
     spec = stage_table(df, table, fresh_dir(spark, "export") + "/" + table)
     parsed = read_staged_folder(spark, spec)
@@ -359,9 +375,6 @@ def _bag_key(df: DataFrame) -> DataFrame:
 
 def roundtrip_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every typed table again, read it back, and compare the bags."""
-    from stagewise.operators.conform import typed_columns
-    from stagewise.sources.staged_files import read_staged_folder, stage_table
-
     catalog, staged = read_catalog(spark, data_dir), read_staged_records(spark, data_dir)
     base = fresh_dir(spark, "roundtrip")
 

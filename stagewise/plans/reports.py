@@ -301,6 +301,13 @@ def premature_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.premature_loads(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "task_polls"))
 
 
+def extract_load_followup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which completed extracts were loaded, how soon, and which never."""
+    return runs.extract_load_followup(
+        read_table(spark, data_dir, "task_polls"), read_table(spark, data_dir, "load_runs")
+    )
+
+
 def restart_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir)
     return runs.restart_after_stop(read_table(spark, data_dir, "load_runs"), catalog_tables_frame(spark, catalog))
@@ -315,11 +322,6 @@ def table_name_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def workflow_load_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = read_catalog(spark, data_dir)
-    return runs.workflow_load_requests(read_table(spark, data_dir, "task_polls"), catalog_tables_frame(spark, catalog))
-
-
 # --- quarantines -------------------------------------------------------------
 
 

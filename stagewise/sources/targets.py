@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stagewise.catalog import TableSpec, quote_ident
+from stagewise.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,15 @@ class TableStoreTarget:
             self._qualified(name)
         )
 
+    def overwrite(self, name: str, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
+        """Replace all rows; ``rows`` may be computed from the target itself."""
+        path = fresh_dir(self.spark, "overwrite")
+        rows.write.parquet(path)
+        cols = [f"`{f.name}`" for f in self.spark.table(self._qualified(name)).schema.fields]
+        self.spark.read.schema(rows.schema).parquet(path).select(cols).write.option(
+            "maxRecordsPerFile", batch_rows
+        ).insertInto(self._qualified(name), overwrite=True)
+
     def read(self, name: str, split_column: str | None = None, parts: int | None = None) -> DataFrame:
         """All rows of a target; parquet files are read in parallel splits."""
         return self.spark.table(self._qualified(name))
@@ -147,6 +157,13 @@ class JdbcTarget:
             .jdbc(self.url, self._table(name), mode="append", properties=self.properties)
         )
 
+    def overwrite(self, name: str, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
+        """Replace all rows; ``rows`` may be computed from the target itself."""
+        path = fresh_dir(self.spark, "overwrite")
+        rows.write.parquet(path)
+        self.execute(f"DELETE FROM {self._table(name)}")
+        self.append(name, self.spark.read.schema(rows.schema).parquet(path), batch_rows)
+
     def read(self, name: str, split_column: str | None = None, parts: int | None = None) -> DataFrame:
         """Read a table; with ``split_column`` the read runs in ``parts``
         parallel range queries between the column's bounds."""

@@ -150,6 +150,9 @@ def test_windowed_stream_matches_batch_form(spark, scratch):
     batch = windowed_change_counts(spark.createDataFrame(all_rows, schema), catalog)
     expected = {(r.table_name, r.hour): r.changes for r in batch.collect()}
     assert streamed == expected
+    # Final windows come once, as soon as the watermark has passed them.
+    final = {(r.table_name, r.hour): r.changes for r in spark.read.parquet(f"{scratch}/out/final").collect()}
+    assert final == {k: v for k, v in expected.items() if k[1].hour < 12}
     assert expected == {
         ("t", dt.datetime(2026, 1, 5, 10)): 1,
         ("t", dt.datetime(2026, 1, 5, 11)): 1,
@@ -178,12 +181,14 @@ def test_streaming_task_status_over_several_batches(spark, small_dir, scratch):
         shutil.copy(part, f"{src}/polls-{i}.parquet")
         os.utime(f"{src}/polls-{i}.parquet", (1_000_000 + i * 100, 1_000_000 + i * 100))
     stream = merge.stream_table(spark, src, polls.schema, max_files=1)
-    merge.run_task_status(stream, f"{scratch}/out", f"{scratch}/ck")
+    started = []
+    merge.run_task_status(
+        stream, f"{scratch}/out", f"{scratch}/ck", lambda ready: started.extend(r.task_id for r in ready.collect())
+    )
     got = merge.read_snapshot(spark, f"{scratch}/out/status")
     want = extract_gate(polls)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
-    requested = spark.read.parquet(f"{scratch}/out/load_requests").select("task_id").distinct().count()
-    assert requested == want.filter("decision = 'proceed'").count()
+    assert sorted(started) == sorted(r.task_id for r in want.filter("decision = 'proceed'").collect())
 
 
 def test_next_in_order_splits_a_hot_key(spark):
