@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog
-from stagewise.operators import conform, quality, runs, staging, state, tasks
-from stagewise.operators.cells import catalog_columns_frame, catalog_tables_frame
+from stagewise.operators import catalog_report, conform, quality, runs, staging, state, tasks
+from stagewise.operators.cells import catalog_tables_frame
 from stagewise.operators.hierarchy import manager_chains
 from stagewise.plans import loads
 from stagewise.sources.staged import parse_table, read_catalog, read_staged, read_staged_records, read_table
@@ -81,34 +81,17 @@ def json_column_decode_job(spark: SparkSession, data_dir: str, table: str = "sen
 
 def catalog_type_mapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine type and target type of every catalog column."""
-    cols = catalog_columns_frame(spark, read_catalog(spark, data_dir))
-    return cols.select("table_name", "col_pos", "col_name", "col_type", "is_id", "spark_type", "target_type")
+    return catalog_report.catalog_type_mapping(read_table(spark, data_dir, "source_catalog"))
 
 
 def target_ddl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """CREATE TABLE statement of every catalog table's target."""
-    catalog = read_catalog(spark, data_dir)
-    return spark.createDataFrame([(t.name, t.target_ddl()) for t in catalog], "table_name string, ddl string")
+    return catalog_report.target_ddl(read_table(spark, data_dir, "source_catalog"))
 
 
 def catalog_issues_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries that would load wrongly or give invalid target DDL."""
-    catalog = read_catalog(spark, data_dir)
-    found = []
-    for t in catalog:
-        if not t.has_marker:
-            found.append((t.name, t.columns[0].name, "no_marker"))
-        for c in t.columns:
-            if c.pos > 0 and c.name.lower() == "op":
-                found.append((t.name, c.name, "op_data_column"))
-            if c.normalized_type in ("decimal", "varchar", "char"):
-                found.append((t.name, c.name, "bare_length"))
-        for c in t.data_columns:
-            if quality.text_fallback(t, c):
-                found.append((t.name, c.name, "text_fallback"))
-            if quality.id_rule_changes_type(c):
-                found.append((t.name, c.name, "id_rule"))
-    return spark.createDataFrame(sorted(set(found)), "table_name string, col_name string, issue string")
+    return catalog_report.catalog_issues(read_table(spark, data_dir, "source_catalog"))
 
 
 # --- staging area ----------------------------------------------------------
