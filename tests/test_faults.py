@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stagewise.catalog import Catalog
 from stagewise.functions.jsontext import json_shape
 from stagewise.operators import quality
-from stagewise.operators.staging import change_volume_by_hour
+from stagewise.operators.staging import change_volume_by_hour, lagged_changes
 from stagewise.operators.state import approx_distinct_keys, orphan_references
 from stagewise.plans import loads, reports
+from stagewise.plans.streams import windowed_change_counts
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table
 
 
@@ -62,10 +63,19 @@ def test_hours_do_not_depend_on_the_session_zone(spark, small_dir):
     # Moved to the night on which New York skips an hour.
     record = F.regexp_replace("record", "2026-01-05 [0-9]{2}", "2026-03-08 02")
     moved = staged.withColumn("record", record)
-    expected = sorted(map(str, change_volume_by_hour(moved, catalog).collect()))
+
+    def results():
+        reports = (
+            change_volume_by_hour(moved, catalog),
+            lagged_changes(moved, catalog).select("lag_us"),
+            windowed_change_counts(moved, catalog),
+        )
+        return [sorted(map(str, report.collect())) for report in reports]
+
+    expected = results()
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert sorted(map(str, change_volume_by_hour(moved, catalog).collect())) == expected
+        assert results() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
