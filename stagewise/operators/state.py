@@ -89,24 +89,21 @@ def deleted_keys(staged: DataFrame, catalog: Catalog) -> DataFrame:
 def current_state_counts(staged: DataFrame, catalog: Catalog, tables: DataFrame) -> DataFrame:
     """Live and deleted keys and distinct change records per marked table.
 
-    One aggregation per key gives both the latest change and the key's
-    distinct records; a record has one key, so summing per table counts
-    each record once.
+    A record that is delivered again counts once, even if the copy has another key.
     """
     changes = filter_computed(keyed_changes(staged, catalog), F.col("key_text").isNotNull())
     usable = F.col("commit_ts").isNotNull()
     latest = F.max(F.when(usable, F.struct("commit_ts", "file_name", "record_no", "op")))
-    per_key = changes.groupBy("table_name", "key_text").agg(
-        latest.alias("_l"),
-        F.count_distinct("location", "file_name", "record_no").alias("_records"),
+    per_key = changes.groupBy("table_name", "key_text").agg(latest.alias("_l"))
+    records = changes.groupBy("table_name").agg(
+        F.count_distinct("location", "file_name", "record_no").alias("changes")
     )
     states = per_key.groupBy("table_name").agg(
         F.count(F.when(F.col("_l.op").isin("I", "U"), 1)).alias("live"),
         F.count(F.when(F.col("_l.op") == "D", 1)).alias("deleted"),
-        F.sum("_records").alias("changes"),
     )
     marked = F.broadcast(tables.filter("has_marker").select("table_name"))
-    return marked.join(states, "table_name", "left").select(
+    return marked.join(states, "table_name", "left").join(records, "table_name", "left").select(
         "table_name",
         F.coalesce("live", F.lit(0)).cast("bigint").alias("live"),
         F.coalesce("deleted", F.lit(0)).cast("bigint").alias("deleted"),

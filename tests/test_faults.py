@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stagewise.catalog import Catalog
-from stagewise.functions.jsontext import json_shape
+from stagewise.catalog import Catalog, ColumnSpec, TableSpec
+from stagewise.functions.jsontext import decode_json, json_shape
 from stagewise.operators import quality
+from stagewise.operators.cells import catalog_tables_frame
 from stagewise.operators.staging import change_volume_by_hour, lagged_changes
-from stagewise.operators.state import approx_distinct_keys, orphan_references
+from stagewise.operators.state import approx_distinct_keys, current_state_counts, orphan_references
 from stagewise.plans import loads, reports
 from stagewise.plans.streams import windowed_change_counts
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table
@@ -117,3 +118,19 @@ def test_quarantine_loads_the_typed_rows_too(spark, small_dir):
     lost = reports.cast_failure_quarantine_job(spark, small_dir, "work_orders", target=target)
     assert lost.count() > 0
     assert target.count("work_orders") == loads.source_row_count(staged, catalog["work_orders"])
+
+
+def test_redelivery_under_another_key_is_one_change(spark):
+    spec = TableSpec("t", "/t/", tuple(ColumnSpec(*c) for c in (("op", 0, "string"), ("commit_ts", 1, "timestamp"), ("k", 2, "int"))))
+    catalog = Catalog({"t": spec})
+    # Made-up delivery and its altered copy.
+    records = [("/t/", "f", 1, None, f"I,2026-01-05 10:00:00,{key}") for key in (1, 2)]
+    staged = spark.createDataFrame(
+        records, "location string, file_name string, record_no long, staged_at timestamp, record string"
+    )
+    assert tuple(current_state_counts(staged, catalog, catalog_tables_frame(spark, catalog)).first()) == ("t", 2, 0, 1)
+
+
+def test_text_in_a_number_array_is_no_number(spark):
+    texts = spark.createDataFrame([('["NaN"]',), ("[1.5]",)], "t string")
+    assert [r.v for r in texts.select(decode_json(F.col("t"), "array<double>").alias("v")).collect()] == [None, [1.5]]
