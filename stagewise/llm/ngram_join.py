@@ -45,7 +45,9 @@ KEYS = 20
 COMMON = 100
 #: Sampled hashes that two sets must share, as a percentage of the smaller sample.
 SAMPLE_PERCENT = 40
+#: A block holds about this many sets, or fewer if they are long.
 BLOCK = 128
+BLOCK_SHINGLES = 4_000_000
 LEAF = 16
 BITS = 1024
 
@@ -230,13 +232,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, text_col: str) ->
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that connect linked sets, from (set_id, family, shingles, n_family)."""
+    """Edges (a, b) that connect linked sets, from (set_id, family, shingles, n_blocks)."""
     block = F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))
     # A family of one block is one task; otherwise every two blocks meet.
     partners = F.expr("filter(sequence(0, n_blocks - 1), i -> n_blocks = 1 or i <> block)")
     tasks = (
-        sets.withColumn("n_blocks", F.ceil(F.col("n_family") / BLOCK))
-        .withColumn("block", block)
+        sets.withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .select("family", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "set_id", "shingles")
     )
@@ -255,11 +256,14 @@ def ngram_components(docs: DataFrame, size: int = 4, percent: int = 85, text_col
     """
     sketched = written(sketch(docs, size, text_col), "sketches")
     known = sketched.where("doc_id is not null and set_id is not null")
-    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample"))
+    sets = known.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("sample").alias("sample"), F.first("n_shingles").alias("n_shingles")
+    )
     sets = written(sets, "sets")
     families = _families(sets.select("set_id", "sample")).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     families = written(families, "families")
-    sizes = families.groupBy("family").agg(F.count("*").alias("n_family"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    sizes = families.join(sets, "set_id").groupBy("family").agg(blocks.alias("n_blocks"))
     full = _full_sets(docs, sets.select("set_id", "doc_id").join(families, "set_id"), size, text_col)
     linked = connected_components(_links(full.join(sizes, "family"), percent))
 
