@@ -15,7 +15,8 @@ Training reads at most ``max_texts`` texts with pattern finds and as many
 without, by a hash of the text.  Scanning streams over whole texts.
 
 Defined cases: null and empty texts have no spans; repeated rows are scanned one
-by one; without any pattern find in training, the field adds nothing.
+by one; without any pattern find in training, the field adds nothing; a column
+named like the added one is replaced.
 """
 
 from __future__ import annotations
@@ -289,6 +290,7 @@ def scan_secrets(
     docs: DataFrame, field: SecretField, text_col: str = "text", spans_col: str = "secrets"
 ) -> DataFrame:
     """Adds the secrets of each whole text: kind, start, end (code points, end exclusive)."""
+    docs = docs.drop(spans_col)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def scan(batches):

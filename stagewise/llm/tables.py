@@ -22,11 +22,12 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 def sampled_texts(rows: DataFrame, columns: list[str], size: int) -> list[Row]:
     """At most ``size`` rows on the driver, those whose ``text`` has the smallest hash.
 
-    The hashes alone decide first, so that tasks send no more texts than are taken.
+    Each text is taken once, however many copies there are.  The hashes alone decide
+    first, so that tasks send no more texts than are taken.
     """
     hashed = rows.withColumn("_hash", F.xxhash64("text"))
-    last = hashed.select("_hash").orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
     if last is None:
         return []
-    taken = hashed.where(F.col("_hash") <= last).select("_hash", *columns).limit(size)
-    return sorted(taken.repartition(1).collect(), key=lambda row: (row["_hash"], row["text"]))
+    taken = hashed.where(F.col("_hash") <= last).select("_hash", *columns).dropDuplicates(["_hash"])
+    return sorted(taken.collect(), key=lambda row: (row["_hash"], row["text"]))

@@ -7,13 +7,14 @@ change of the score is added to the loss.  Mentions of a group then say nothing
 by themselves, however often they stood in toxic training texts.
 
 The fit runs on the driver over a sample of at most ``max_texts`` labelled texts
-for each label, taken by a hash of the text; the model is a few thousand words
-and is broadcast.  Scoring streams over whole texts without a shuffle.
+for each label, taken by a hash of the text, so that no text is taken twice; the
+model is a few thousand words and is broadcast.  Scoring streams over whole texts without a shuffle.
 
 Defined cases: null and empty texts get the score of a text without any known
 word; rows whose label is null or not 0 or 1, and null texts, are not trained
-on; repeated labelled rows weigh as often as they occur; if only one label
-occurs, every text scores that label's share.
+on; copies of a text with the same label are trained on once; if only one label
+occurs, every text scores that label's share; a column named like the added one is
+replaced.
 """
 
 from __future__ import annotations
@@ -149,11 +150,13 @@ def train(
     """Fits on texts of ``docs`` joined with (doc_id, toxic) of ``labels``."""
     # Ids and hashes choose the sample, so no text is shuffled.
     hashes = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_hash"))
-    labelled = hashes.join(labels.select("doc_id", "toxic"), "doc_id")
+    labelled = (
+        hashes.join(labels.select("doc_id", "toxic"), "doc_id").groupBy("_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    )
     chosen = [
         (row.doc_id, label)
         for label in (0, 1)
-        for row in labelled.where(F.col("toxic") == label).orderBy("_hash", "doc_id").limit(max_texts).collect()
+        for row in labelled.where(F.col("toxic") == label).orderBy("_hash").limit(max_texts).collect()
     ]
     wanted = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(wanted), "doc_id").limit(2 * max_texts)
@@ -165,6 +168,7 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score"
 ) -> DataFrame:
     """Adds the probability-like score of each whole text."""
+    docs = docs.drop(score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
