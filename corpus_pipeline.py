@@ -27,17 +27,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality.apply_quality_rules(docs, labels).where("kept").select(docs.columns)
+    read = ["doc_id", "lang", "text"]
+    # The other columns travel in one, so that no measure takes the place of any.
+    other = F.struct(*(c for c in docs.columns if c not in read)).alias("_other")
+    kept = quality.apply_quality_rules(docs.select(*read, other), labels).where("kept")
+    return kept.select(*read, "_other.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones.
+    """Keeps one document of each group of similar ones.
 
-    Similar texts share 80% of their five-word shingles.
+    Similar texts share 80% of their five-word shingles.  A hash of the whole row
+    stands for the document, as ids may be null or repeated with other texts.
     """
-    groups = ngram_join.ngram_components(docs, size=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = ngram_join.ngram_components(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(copies, "_row", "left_anti").distinct().select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
