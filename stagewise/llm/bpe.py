@@ -13,7 +13,7 @@ bounded memo of recent pieces.
 
 Defined cases: a null text encodes like an empty one (no ids); special tokens
 are never recognised, their strings are ordinary text; other columns pass
-through untouched.
+through untouched, except that one named like an added column is replaced.
 """
 
 from __future__ import annotations
@@ -260,6 +260,7 @@ def encode_texts(
     ids_col: str = "token_ids",
 ) -> DataFrame:
     """Adds ``ids_col``: the text's ids, packed as little-endian unsigned 32-bit."""
+    docs = docs.drop(ids_col)
 
     def encode(batches):
         local = encoder.get()
@@ -278,6 +279,7 @@ def decode_ids(
     decoded_col: str = "decoded",
 ) -> DataFrame:
     """Adds ``decoded_col``: the bytes that packed ids stand for (null: none)."""
+    rows = rows.drop(decoded_col)
 
     def decode(batches):
         local = encoder.get()

@@ -13,7 +13,8 @@ the languages.  The trees are then frozen into one table of code lengths, about
 
 Defined cases: a null text, or one without letters, is ``und`` with score 0;
 training skips rows without text or language; ties go to the language that
-sorts first; a corpus without any labelled text gives ``und`` throughout.
+sorts first; a corpus without any labelled text gives ``und`` throughout; columns
+named like the added ones are replaced.
 """
 
 from __future__ import annotations
@@ -158,6 +159,7 @@ def predict_language(
     score_col: str = "score",
 ) -> DataFrame:
     """Adds the predicted language of each whole text and its probability."""
+    docs = docs.drop(lang_col, score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):

@@ -14,7 +14,8 @@ measures only.
 Defined cases: a null text measures like an empty one and fails the base rule
 for having too few words; a null stratum is a stratum of its own; documents
 labelled more than once count once for each row of theirs, and as good only if
-no label says otherwise; without labels only the base rule decides.
+no label says otherwise; without labels only the base rule decides; columns named
+like added ones are replaced, and names with a leading underscore are reserved.
 """
 
 from __future__ import annotations
@@ -172,15 +173,19 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") ->
     if cutoffs.count() > MAX_STRATA:
         raise ValueError(f"more than {MAX_STRATA} strata; use a coarser column")
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    passes = [F.expr(f"coalesce({measure} <= max_{rule}, true)") for rule, measure in RULES.items()]
+    passes = [F.expr(f"coalesce({measure} <= _cutoffs.max_{rule}, true)") for rule, measure in RULES.items()]
     kept = ~F.col("base_failed")
     for rule_passes in passes:
         kept &= rule_passes
     return (
-        measured.join(F.broadcast(cutoffs), F.col(stratum_col).eqNullSafe(F.col("stratum")), "left")
+        measured.join(
+            F.broadcast(cutoffs.select(F.struct("*").alias("_cutoffs"))),
+            F.col(stratum_col).eqNullSafe(F.col("_cutoffs.stratum")),
+            "left",
+        )
         .withColumn("base_failed", failed)
         .withColumn("kept", kept)
-        .drop("stratum", *(f"max_{rule}" for rule in RULES))
+        .drop("_cutoffs")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stagewise.llm import bpe, chat, language, ngram_join, packing, quality, secret_scan, toxicity
+from stagewise.llm.tables import sampled_texts
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -254,3 +255,27 @@ def test_empty_tables(spark, docs):
     assert packing.pack_documents(none, bpe.ranks_file()).count() == 0
     assert ngram_join.ngram_components(none).count() == 0
     assert secret_scan.scan_secrets(none, secret_scan.train(none)).count() == 0
+
+
+def test_columns_named_like_added_ones_are_replaced(spark, docs):
+    names = ["token_ids", "decoded", "lang_pred", "score", "secrets", "stratum", "kept", "n_words", "shard"]
+    wide = docs.select("doc_id", "text", F.lit("en").alias("lang"), *(F.lit("old").alias(name) for name in names))
+    encoder = bpe.SharedEncoder(spark, bpe.ranks_file())
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    for rows, name in (
+        (bpe.decode_ids(bpe.encode_texts(wide, encoder), encoder), "decoded"),
+        (language.predict_language(wide, language.train(wide)), "lang_pred"),
+        (toxicity.score_toxicity(wide, toxicity.train(wide, labels)), "score"),
+        (secret_scan.scan_secrets(wide, secret_scan.train(wide)), "secrets"),
+        (quality.apply_quality_rules(wide, labels), "kept"),
+    ):
+        found = rows.collect()
+        assert len(found) == len(ODD_TEXTS) and all(row[name] != "old" for row in found)
+        assert all(row.stratum == "old" for row in found)
+    assert ngram_join.ngram_components(wide).count() == len(ODD_TEXTS)
+
+
+def test_training_samples_take_each_text_once(spark):
+    rows = spark.createDataFrame([("copied",)] * 500 + [(f"text {i}",) for i in range(50)], "text string")
+    found = [row.text for row in sampled_texts(rows, ["text"], 30)]
+    assert len(found) == len(set(found)) == 30
