@@ -241,7 +241,7 @@ def ranks_file(tokenizer_dir: str | None = None) -> str:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Batches cut into runs of rows whose texts take about ``max_bytes``."""
     for batch in batches:
