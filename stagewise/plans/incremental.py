@@ -74,8 +74,11 @@ def write_deliveries(staged: DataFrame, catalog: Catalog, state_root: str, pendi
             delivery_id(F.col("file_name"), F.col("staged_at")).alias("_delivery"),
             parse_fields(F.col("record"), spec.width).alias("f"),
         ).select("_delivery", "f.*").select("_delivery", *typed_columns(spec))
+        # One file per delivery instead of one per task and delivery; a delivery too
+        # big for one task is split.
         (
-            typed.write.mode("overwrite")
+            typed.hint("rebalance", "_delivery")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_delivery")
             .parquet(f"{state_root}/targets/{spec.name}")

@@ -338,9 +338,9 @@ def typed_archive_export(staged: DataFrame, catalog: Catalog, root: str) -> Data
     def write(spec: TableSpec) -> None:
         rows = typed_rows(staged, spec)
         commit = F.to_date(F.col("commit_ts")) if spec.commit_column else F.lit(None).cast("date")
-        rows.withColumn("commit_date", commit).write.mode("overwrite").partitionBy("commit_date").parquet(
-            f"{root}/table_name={spec.name}"
-        )
+        # Gathers each date's rows into few files; a date too big for one task is split.
+        dated = rows.withColumn("commit_date", commit).hint("rebalance", "commit_date")
+        dated.write.mode("overwrite").partitionBy("commit_date").parquet(f"{root}/table_name={spec.name}")
 
     map_concurrently(write, catalog)
     back = spark.read.option("basePath", root).parquet(*[f"{root}/table_name={t.name}" for t in catalog])

@@ -1,5 +1,7 @@
 """Failed loads, malformed JSON, carriage returns and time zones."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stagewise.operators import quality
 from stagewise.operators.cells import catalog_tables_frame
 from stagewise.operators.staging import change_volume_by_hour, lagged_changes
 from stagewise.operators.state import approx_distinct_keys, current_state_counts, orphan_references
-from stagewise.plans import loads, reports
+from stagewise.plans import incremental, loads, reports
 from stagewise.plans.streams import windowed_change_counts
 from stagewise.sources.staged import read_catalog, read_staged_records, read_table
 
@@ -134,3 +136,14 @@ def test_redelivery_under_another_key_is_one_change(spark):
 def test_text_in_a_number_array_is_no_number(spark):
     texts = spark.createDataFrame([('["NaN"]',), ("[1.5]",)], "t string")
     assert [r.v for r in texts.select(decode_json(F.col("t"), "array<double>").alias("v")).collect()] == [None, [1.5]]
+
+
+def test_partitioned_targets_get_one_file_per_small_partition(spark, small_dir, scratch):
+    catalog = read_catalog(spark, small_dir)
+    one = Catalog({"work_orders": catalog["work_orders"]})
+    staged = read_staged_records(spark, small_dir, parse_tasks=6)
+    loads.typed_archive_export(staged, one, f"{scratch}/archive")
+    incremental.incremental_load(staged, one, f"{scratch}/state", run_id=1)
+    for root in (f"{scratch}/archive/table_name=work_orders", f"{scratch}/state/targets/work_orders"):
+        files = [path.parent for path in Path(root).rglob("*.parquet")]
+        assert len(files) == len(set(files)) > 1
