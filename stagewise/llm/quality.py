@@ -1,11 +1,16 @@
 """Quality rules whose cutoffs keep the share of wrongly rejected documents low.
 
 Each rule compares one measure of a text with a cutoff.  Cutoffs come from
-labelled documents: for every stratum (language) the lowest cutoff is taken at
-which the exact binomial bound still guarantees that good documents are rejected
-no more often than allowed.  The error level is divided by the number of tests
-made (strata, rules and cutoffs), so the guarantee holds for all of them at once.
-A stratum with too few labels gets no cutoff and loses nothing to that rule.
+labelled documents: one sequence of steps lowers the cutoffs one after another,
+and every stratum (language) follows it for as long as the exact binomial bound
+guarantees that all cutoffs so far together reject good documents no more often
+than allowed.  As each step rejects what the one before it did, and the first
+unsafe one ends the sequence, only the strata share the error level.  Steps whose
+hits are mostly junk come first; documents labelled good have no say in their order,
+which keeps the bound exact.
+
+A stratum with too few labels gets no cutoff and loses nothing to the rules: at
+2% and an error level of 5%, four strata need 217 good labels each.
 
 Everything runs as DataFrame expressions.  Measures are computed once, in one
 pass over whole texts without a shuffle; labels meet the narrow table of
@@ -20,7 +25,7 @@ like added ones are replaced, and names with a leading underscore are reserved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stagewise.llm.tables import written
@@ -40,6 +45,7 @@ RULES = {
     "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
 }
+BASE_FAILED = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 
 
 def _repeat_words() -> tuple[Column, Column, Column]:
@@ -113,6 +119,31 @@ def _at_most(k: str, n: str, p: str) -> str:
     return f"exp({log_term}) * {ratios}"
 
 
+def _steps(shares: DataFrame, labelled: DataFrame) -> list[tuple[str, float]]:
+    """(rule, cutoff) in the order of testing: by the share of known junk among the
+    documents not labelled good that the cutoff would reject beyond the base rule."""
+    # The base rule already rejects what repeats more than its own limit.
+    steps = [
+        (rule, cutoff)
+        for cutoff in sorted(CUTOFFS, reverse=True)
+        for rule in RULES
+        if rule != "repeat_share" or 100 * cutoff < MAX_REPEAT_PERCENT
+    ]
+
+    def hits(rows: DataFrame) -> list[Row]:
+        rejected = (F.count_if(F.col(rule) > cutoff).alias(f"_{i}") for i, (rule, cutoff) in enumerate(steps))
+        return rows.where("not base_failed").groupBy("_good").agg(*rejected).collect()
+
+    everywhere = hits(shares.withColumn("_good", F.lit(None)))
+    by_label = {row["_good"]: row[1:] for row in hits(labelled)}
+    none = [0] * len(steps)
+    total = everywhere[0][1:] if everywhere else none
+    good, junk = by_label.get(1, none), by_label.get(0, none)
+    # Cutoffs that hit nothing cost nothing, so they come early; of equals, the one that finds more junk.
+    found = {step: ((junk[i] + 1) / (total[i] - good[i] + 1), junk[i]) for i, step in enumerate(steps)}
+    return sorted(steps, key=found.get, reverse=True)
+
+
 def choose_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
@@ -125,31 +156,33 @@ def choose_cutoffs(
     With probability 1 - ``error_level``, all the rules together reject at most
     ``max_false_rejection`` of the good documents of every stratum.
     """
-    good = (
-        labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("_good")).where("_good = 1")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("_good"))
+    shares = measured.select(
+        "doc_id",
+        F.col(stratum_col).alias("stratum"),
+        F.expr(BASE_FAILED).alias("base_failed"),
+        *(F.expr(e).alias(r) for r, e in RULES.items()),
     )
-    tests = [(rule, i) for rule in RULES for i in range(len(CUTOFFS))]
-    shares = measured.select("doc_id", F.col(stratum_col).alias("stratum"), *(F.expr(e).alias(r) for r, e in RULES.items()))
+    labelled = shares.join(known, "doc_id")
+    steps = _steps(shares, labelled)
+    # The first step that rejects a document; all later ones do too.
+    first = F.coalesce(*(F.when(F.col(rule) > cutoff, i) for i, (rule, cutoff) in enumerate(steps)))
     counts = (
-        shares.join(good, "doc_id")
+        labelled.where("_good = 1")
+        .withColumn("_first", first)
         .groupBy("stratum")
-        .agg(
-            F.count("*").alias("n"),
-            *(F.count_if(F.col(rule) > CUTOFFS[i]).alias(f"{rule}_{i}") for rule, i in tests),
-        )
+        .agg(F.count("*").alias("n"), *(F.count_if(F.col("_first") <= i).alias(f"_{i}") for i in range(len(steps))))
     )
-    level = error_level / len(tests)
-    share = max_false_rejection / len(RULES)
     strata = counts.agg(F.count("*").alias("_strata"))
-    safe = F.expr(
-        # From the mean upwards the bound cannot hold, so only small k are summed.
-        f"if(k >= n * {share}D, false, {_at_most('k', 'n', f'{share}D')} <= {level}D / _strata)"
-    )
+    share = f"{max_false_rejection}D"
+    # From the mean upwards the bound cannot hold, so only small k are summed.  It
+    # grows with k, so no step after an unsafe one is safe.
+    safe = F.expr(f"if(k >= n * {share}, false, {_at_most('k', 'n', share)} <= {error_level}D / _strata)")
     tried = F.explode(
         F.array(
             *(
-                F.struct(F.lit(rule).alias("rule"), F.lit(CUTOFFS[i]).alias("cutoff"), F.col(f"{rule}_{i}").alias("k"))
-                for rule, i in tests
+                F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"_{i}").alias("k"))
+                for i, (rule, cutoff) in enumerate(steps)
             )
         )
     )
@@ -172,7 +205,6 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") ->
     cutoffs = cutoffs.limit(MAX_STRATA + 1)
     if cutoffs.count() > MAX_STRATA:
         raise ValueError(f"more than {MAX_STRATA} strata; use a coarser column")
-    failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     passes = [F.expr(f"coalesce({measure} <= _cutoffs.max_{rule}, true)") for rule, measure in RULES.items()]
     kept = ~F.col("base_failed")
     for rule_passes in passes:
@@ -183,7 +215,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") ->
             F.col(stratum_col).eqNullSafe(F.col("_cutoffs.stratum")),
             "left",
         )
-        .withColumn("base_failed", failed)
+        .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("kept", kept)
         .drop("_cutoffs")
     )

@@ -201,6 +201,23 @@ def test_cutoffs_keep_the_binomial_guarantee(spark):
         assert found == pytest.approx(exact, rel=1e-6)
 
 
+def test_few_hundred_labels_give_cutoffs(spark):
+    # In each language 300 good documents, 9 of them with repeated lines, and 40 of junk full of symbols.
+    rows = [
+        (f"{lang}{i}", lang, 100, 400, 80 * (i >= 300), 10, 4 * (i < 9), 0, 0, int(i < 300))
+        for lang in ("de", "en", "es", "fr")
+        for i in range(340)
+    ] + [(f"it{i}", "it", 100, 400, 0, 10, 0, 0, 0, 1) for i in range(100)]
+    columns = "doc_id string, lang string, n_words long, word_chars long, n_symbols long, n_lines long, "
+    docs = spark.createDataFrame(rows, columns + "n_dup_lines long, n_repeat_words long, n_shouts long, quality int")
+    found = {row.stratum: row for row in quality.choose_cutoffs(docs.drop("quality"), docs).collect()}
+    for lang in ("de", "en", "es", "fr"):
+        assert found[lang].max_symbol_share < 0.2 and found[lang].max_dup_line_share >= 0.4
+    assert found["it"][1:] == (None,) * len(quality.RULES)
+    judged = quality.judge(docs, quality.choose_cutoffs(docs.drop("quality"), docs)).collect()
+    assert all(row.kept == (row.quality == 1) for row in judged)
+
+
 def test_quality_without_labels_uses_the_base_rule_only(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     judged = quality.apply_quality_rules(docs.withColumn("lang", F.lit("en")), labels).collect()
