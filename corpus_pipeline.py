@@ -18,8 +18,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without a recognisable language and fills in missing languages."""
-    predicted = language.predict_language(docs, language.train(docs), lang_col="_lang", score_col="_score")
+    """Drops texts that fit none of the corpus's languages and fills in missing languages."""
+    predicted = language.predict_language(docs, language.train_with_limits(docs), lang_col="_lang", score_col="_score")
     kept = predicted.where((F.col("_lang") != language.UNDETERMINED) & (F.col("_score") >= MIN_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 

@@ -11,6 +11,10 @@ their tables, whose size is bounded by the alphabet (64 symbols, cubed) times
 the languages.  The trees are then frozen into one table of code lengths, about
 1 MB for each language, which is broadcast; whole texts stream past it.
 
+The shortest code only says which language fits best.  Whether it fits at all shows
+in the code length per byte: ``train_with_limits`` learns how long it gets for nearly
+all texts of a language, and texts beyond that are undetermined.
+
 Defined cases: a null text, or one without letters, is ``und`` with score 0;
 training skips rows without text or language; ties go to the language that
 sorts first; a corpus without any labelled text gives ``und`` throughout; columns
@@ -27,9 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.llm.bpe import text_slices
+from stagewise.llm.tables import written
 
 UNDETERMINED = "und"
 SYMBOLS = 64
+#: Share of a language's texts that its limit lets through.
+USUAL_SHARE = 0.999
 _LETTER = regex.compile(r"\p{L}")
 _GAP = b"\n\n\n"
 
@@ -115,26 +122,37 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """Frozen code lengths for each language, in the languages' order."""
+    """Frozen code lengths for each language, in the languages' order, and the
+    greatest code length per byte of those that have a limit."""
 
-    def __init__(self, languages: list[str], costs: list[np.ndarray]):
-        self.languages, self.costs = languages, costs
+    def __init__(self, languages: list[str], costs: list[np.ndarray], limits: dict[str, float] | None = None):
+        self.languages, self.costs, self.limits = languages, costs, limits or {}
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its posterior probability for each text."""
-        langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        langs, scores, rates = self.measure(texts)
+        for i, (lang, rate) in enumerate(zip(langs, rates, strict=True)):
+            if rate > self.limits.get(lang, np.inf):
+                langs[i], scores[i] = UNDETERMINED, 0.0
+        return langs, scores
+
+    def measure(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Best language, its posterior probability and its code length per byte,
+        whatever the limits."""
+        langs, scores, rates = [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         rows = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
         if not rows or not self.languages:
-            return langs, scores
+            return langs, scores, rates
         index, counts, starts = _contexts([texts[i] for i in rows])
         totals = np.stack(
             [np.add.reduceat(np.where(counts, cost[index], 0), starts, dtype=np.float64) for cost in self.costs]
         )
         best = totals.argmin(axis=0)
         posterior = 1 / np.exp(np.minimum(totals.min(axis=0) - totals, 0)).sum(axis=0)
-        for i, lang, score in zip(rows, best.tolist(), posterior.tolist(), strict=True):
-            langs[i], scores[i] = self.languages[lang], score
-        return langs, scores
+        rate = totals.min(axis=0) / np.maximum(np.add.reduceat(counts, starts, dtype=np.int64), 1)
+        for i, lang, score, per_byte in zip(rows, best.tolist(), posterior.tolist(), rate.tolist(), strict=True):
+            langs[i], scores[i], rates[i] = self.languages[lang], score, per_byte
+        return langs, scores, rates
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -151,6 +169,44 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     return LanguageModel(languages, costs)
 
 
+def usual_limits(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """Code length per byte that ``USUAL_SHARE`` of each language's texts stay within.
+
+    One half of the texts is measured by what the other half teaches, as a model
+    knows its own texts too well.  A language with few texts has no tail to speak
+    of, so no limit is tighter than the tail of all languages around its median.
+    """
+    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    half = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+    shared = docs.sparkSession.sparkContext.broadcast(train(rows.where(half)))
+
+    def measure(batches):
+        for batch in text_slices(batches, "text"):
+            langs, _, rates = shared.value.measure(batch.column("text").to_pylist())
+            right = [i for i, lang in enumerate(batch.column("lang").to_pylist()) if lang == langs[i] and rates[i] > 0]
+            yield pa.RecordBatch.from_pydict(
+                {"lang": pa.array([langs[i] for i in right], pa.string()), "rate": pa.array([rates[i] for i in right], pa.float64())}
+            )
+
+    rates = written(rows.where(~half).mapInArrow(measure, "lang string, rate double"), "language-rates")
+    usual = rates.groupBy("lang").agg(
+        F.percentile_approx("rate", 0.5, 10_000).alias("middle"),
+        F.percentile_approx("rate", USUAL_SHARE, 10_000).alias("high"),
+    )
+    spread = (
+        rates.join(F.broadcast(usual), "lang")
+        .agg(F.percentile_approx(F.col("rate") / F.col("middle"), USUAL_SHARE, 10_000))
+        .first()[0]
+    )
+    return {row.lang: max(row.high, row.middle * spread) for row in usual.collect()}
+
+
+def train_with_limits(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Like ``train``; texts that fit no language are undetermined."""
+    model = train(docs, text_col, lang_col)
+    return LanguageModel(model.languages, model.costs, usual_limits(docs, text_col, lang_col))
+
+
 def predict_language(
     docs: DataFrame,
     model: LanguageModel,
