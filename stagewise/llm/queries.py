@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.llm import bpe, chat, language, ngram_join, packing, quality, secret_scan, sharding, topk, toxicity
+from stagewise.llm import (
+    bpe,
+    chat,
+    cover_tree,
+    importance,
+    language,
+    ngram_join,
+    packing,
+    periodic,
+    quality,
+    secret_scan,
+    sharding,
+    topk,
+    toxicity,
+)
 
 N_SHARDS = 24
 
@@ -147,3 +161,34 @@ def chat_digests(turns: DataFrame, tokenizer_path: str) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its periodic runs, the longest one, and digests."""
+    found = periodic.find_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    # The longest run; of equally long ones the first, then the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.alias("run")))).run
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    docs, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return importance.resample(docs, target, percent=25, seed=7).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of vectors with the same label and a cosine of at least 0.93."""
+    return cover_tree.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
