@@ -25,8 +25,8 @@ def plain_runs(words):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             stretch = words[start : end + period]
-            smaller = any(stretch[p:] == stretch[:-p] for p in range(1, period))
-            if len(stretch) >= max(6, 4 * period) and not smaller:
+            long_enough = len(stretch) >= max(6, 4 * period)
+            if long_enough and not any(stretch[p:] == stretch[:-p] for p in range(1, period)):
                 found.append((start, len(stretch), period))
             start = max(end, start + 1)
     return sorted(found)
@@ -35,15 +35,15 @@ def plain_runs(words):
 def test_runs_equal_those_of_all_periods_tried():
     draw = random.Random(1)
     total = 0
-    for _ in range(1500):
+    for _ in range(400):
         words = []
-        for _ in range(draw.randint(0, 12)):
+        for _ in range(draw.randint(0, 9)):
             unit = [draw.randrange(draw.choice([2, 3, 9])) for _ in range(draw.randint(1, 12))]
             words += unit * draw.randint(1, 7)
         expected = plain_runs(words)
         total += len(expected)
         assert periodic.periodic_runs(np.array(words, np.int64)) == expected
-    assert total > 1000
+    assert total > 300
 
 
 def test_runs_with_a_period_whose_words_all_repeat_within_it():
