@@ -6,14 +6,17 @@ of a write transaction.  :func:`partition_by_rows` spreads rows evenly over
 :func:`exact_row_partitions` bounds every partition: it numbers rows densely
 without a global sort (count rows per input partition, add each partition's
 running offset to the row's position in it) and sends row ``i`` to
-partition ``i div budget`` by id.
+partition ``i div budget`` by id.  Limits on rows and bytes together are the matter
+of :mod:`stagewise.operators.transactions`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagewise.session import fresh_dir
+
 BUDGET = 9_900
 
 
@@ -33,39 +36,32 @@ def partition_by_rows(df: DataFrame, rows: int | None = None, budget: int = BUDG
     return df.repartition(row_budget_partitions(n, budget))
 
 
-def dense_row_index(df: DataFrame, index_col: str = "_row_index") -> tuple[DataFrame, int]:
-    """Number rows 0..n-1 without moving them to one task; also return n.
+def dense_row_index(df: DataFrame, index_col: str = "_row_index", within: list[str] | None = None) -> DataFrame:
+    """Number rows 0..n-1 in their present order, without moving them to one task.
 
-    The input's partitioning must be deterministic (a file scan and narrow
-    steps), since the index is computed in two passes.
+    With ``within`` columns, by which rows must be sorted first, each of their values
+    has numbers of its own.  The rows are stored once in the shared folder, so that the
+    second pass sees the order of the first.
     """
-    spark = df.sparkSession
-    tagged = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    offsets, running = [], 0
-    for pid, n in counts:
-        offsets.append((pid, running))
-        running += n
-    # One row per input partition: the broadcast side is bounded by the
-    # partition count, not by the data.
-    offs = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    indexed = (
-        tagged.join(F.broadcast(offs), "_pid")
-        .withColumn(index_col, F.col("_offset") + local)
-        .drop("_pid", "_mid", "_offset")
-    )
-    return indexed, running
+    path, within = fresh_dir(df.sparkSession, "numbered"), within or []
+    df.withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    # One row per task (and value): rows of a task have consecutive ``_at``.
+    tasks = stored.groupBy("_task", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy(*within).orderBy("_task")) - F.col("_n")
+    offsets = tasks.select("_task", *within, (before - F.col("_first")).alias("_offset"))
+    indexed = stored.join(offsets, ["_task", *within]).withColumn(index_col, F.col("_at") + F.col("_offset"))
+    return indexed.select(*(f"`{c}`" for c in df.columns), index_col)
 
 
 def exact_row_partitions(df: DataFrame, budget: int = BUDGET) -> tuple[DataFrame, int]:
     """Repartition so every partition holds at most ``budget`` rows and all
     but the last exactly ``budget``.  Returns the frame and partition count.
     """
-    indexed, n = dense_row_index(df)
-    parts = row_budget_partitions(n, budget)
+    indexed = dense_row_index(df)
+    parts = row_budget_partitions(indexed.count(), budget)
     part = F.floor(F.col("_row_index") / F.lit(budget)).cast("int")
-    return indexed.withColumn("_part", part).repartitionById(parts, "_part").drop("_row_index"), parts
+    return indexed.withColumn("_part", part).repartitionById(parts, "_part").drop("_row_index", "_part"), parts
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:

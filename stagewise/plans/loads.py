@@ -56,18 +56,25 @@ def source_row_count(staged: DataFrame, spec: TableSpec) -> int:
     return table_records(staged, spec).count()
 
 
-def create_and_load(target, spec: TableSpec, rows: DataFrame, source_rows: int | None = None) -> None:
-    """Create the typed target (failing if it exists) and append all rows in
-    write partitions of about ``BUDGET`` rows."""
+def create_and_load(
+    target, spec: TableSpec, rows: DataFrame, source_rows: int | None = None, exact: bool = False
+) -> None:
+    """Create the typed target (failing if it exists) and append all rows in write
+    partitions of about ``BUDGET`` rows, or, with ``exact``, of never more."""
     target.create(spec)
-    n = rows.count() if source_rows is None else source_rows
-    target.append(spec.name, rows.repartition(row_budget_partitions(n)), BATCH_ROWS)
+    if exact:
+        parted, _ = exact_row_partitions(rows)
+    else:
+        parted = rows.repartition(row_budget_partitions(rows.count() if source_rows is None else source_rows))
+    target.append(spec.name, parted, BATCH_ROWS)
 
 
-def replace_load(target, spec: TableSpec, rows: DataFrame, source_rows: int | None = None) -> None:
+def replace_load(
+    target, spec: TableSpec, rows: DataFrame, source_rows: int | None = None, exact: bool = False
+) -> None:
     """Drop any existing target, recreate it and load all rows."""
     target.drop(spec.name)
-    create_and_load(target, spec, rows, source_rows)
+    create_and_load(target, spec, rows, source_rows, exact)
 
 
 @dataclass
@@ -94,11 +101,13 @@ def load_table(
     target,
     replace: bool = False,
     preview_rows: int = 10,
+    exact: bool = False,
 ) -> LoadReport:
     """The whole load job for one table-name argument.
 
     Records come from ``staged``, or, when that is None, from the CSV files in
-    the folder that the catalog names for the table.
+    the folder that the catalog names for the table, large ones read by many tasks.
+    With ``exact`` no write partition exceeds the row budget.
 
     Validates the argument, resolves it in the catalog (case ignored),
     creates (or replaces) the target, appends typed rows, reads the target
@@ -110,12 +119,12 @@ def load_table(
     if spec is None:
         raise KeyError(f"table {table_arg!r} is not in the catalog")
     if staged is None:
-        rows = read_staged_folder(spark, spec).select(*typed_columns(spec))
+        rows = read_staged_folder(spark, spec, split_files=True).select(*typed_columns(spec))
         n = rows.count()
     else:
         rows = typed_rows(staged, spec)
         n = source_row_count(staged, spec)
-    (replace_load if replace else create_and_load)(target, spec, rows, n)
+    (replace_load if replace else create_and_load)(target, spec, rows, n, exact)
     back = target.read(spec.name)
     for r in back.limit(preview_rows).collect():
         log.info("%s: %s", spec.name, r)
