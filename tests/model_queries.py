@@ -10,6 +10,7 @@ import collections
 import csv
 import datetime as dt
 import io
+import itertools
 import json
 import math
 import re
@@ -343,3 +344,60 @@ def selected_table_names(latest_docs):
             continue
         out.append((tid, 200, name, None))
     return out
+
+
+def full_load_rows(M, t):
+    """Full-length typed values of each full-load record, as last delivered."""
+    last = {}
+    names, rows = M.typed(t, cut=None)
+    for r, _f, vals in rows:
+        if r["file_name"].startswith("LOAD"):
+            order = (r["staged_at"] is not None, r["staged_at"] or dt.datetime.min)
+            key = r["file_name"], r["record_no"]
+            if key not in last or order > last[key][0]:
+                last[key] = order, vals
+    return names, [vals for _order, vals in last.values()]
+
+
+def key_discovery(M):
+    """All column sets are tried, smallest first."""
+    out = []
+    for t in M.tables:
+        names, rows = full_load_rows(M, t)
+        columns = [i for i, n in enumerate(names) if n != "commit_ts"]
+        rows = [tuple("NaN" if v != v else v for v in r) for r in rows]
+        found = []
+        for size in range(1, len(columns) + 1):
+            for chosen in itertools.combinations(columns, size):
+                if len(rows) < 2 or any(set(f) <= set(chosen) for f in found):
+                    continue
+                if len({tuple(r[i] for i in chosen) for r in rows}) == len(rows):
+                    found.append(chosen)
+        for chosen in found:
+            nulls = any(r[i] is None for r in rows for i in chosen)
+            out.append((t, ",".join(names[i] for i in chosen), len(chosen), nulls))
+    return out
+
+
+def reference_discovery(M):
+    """Every column is compared with every key."""
+    columns, keys = {}, {}
+    for t in M.tables:
+        names, rows = M.typed(t)
+        kinds = [brute.engine_type(c["col_name"], c["col_type"]) for c in M.data_columns(t)]
+        for i, (name, kind) in enumerate(zip(names, kinds)):
+            kind = "number" if kind in brute.RANGES else kind
+            if name == "commit_ts" or kind not in ("number", "string"):
+                continue
+            side = keys if i == M.key_index(t) else columns
+            side[t, name] = kind, {v[i] for _r, _f, v in rows if v[i] is not None}
+    out = []
+    for (t, name), (kind, values) in columns.items():
+        hits = []
+        for (ref, ref_col), (ref_kind, held) in keys.items():
+            missing = len(values - held)
+            if kind == ref_kind and values and missing * 20 <= len(values):
+                hits.append((ref, ref_col, len(values), missing, len(values & held) / len(held)))
+        best = max((h[-1] for h in hits), default=None)
+        out += [(t, name, *h, h[-1] == best) for h in hits]
+    return out
