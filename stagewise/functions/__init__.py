@@ -1 +1 @@
-"""Column expressions: lenient casts, JSON checks and identifier rules."""
+"""Column expressions: lenient casts, JSON checks, hashes and identifier rules."""

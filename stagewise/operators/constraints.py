@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog, ColumnSpec, TableSpec
+from stagewise.functions.hashes import value_hashes
 from stagewise.operators.cells import column_cells, select_columns
 from stagewise.operators.conform import cast_column, typed_columns
 from stagewise.session import fresh_dir
@@ -36,13 +37,6 @@ def full_load_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
     return fields.select(*typed_columns(spec, max_chars=None))
 
 
-def _codes(c: Column, data_type: T.DataType) -> list[Column]:
-    """Two independent hashes of a value; nulls agree with nulls, and 0.0 with -0.0."""
-    value = c + F.lit(0.0) if isinstance(data_type, T.DoubleType) else c
-    # Hashes skip nulls, so whether there is one goes in as a value of its own.
-    return [F.xxhash64(c.isNull(), value), F.xxhash64(F.lit(1), c.isNull(), value)]
-
-
 def _distinct_counts(codes: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
     """Number of distinct values of each set of columns, from their codes."""
     found = {}
@@ -71,7 +65,7 @@ def unique_column_sets(rows: DataFrame) -> list[tuple[tuple[str, ...], bool]]:
     """
     path = fresh_dir(rows.sparkSession, "value-codes")
     names = rows.columns
-    pairs = [_codes(F.col(f"`{f.name}`"), f.dataType) for f in rows.schema.fields]
+    pairs = [value_hashes([field]) for field in rows.schema.fields]
     rows.select(*(c.alias(f"{side}{i}") for i, pair in enumerate(pairs) for side, c in zip("ab", pair, strict=True))).write.parquet(path)
     codes = rows.sparkSession.read.parquet(path)
 

@@ -14,7 +14,7 @@ from stagewise.catalog import Catalog, TableSpec
 from stagewise.functions.plan import filter_computed
 from stagewise.operators.changes import change_rows, current_rows, latest_changes
 from stagewise.operators.conform import typed_rows
-from stagewise.operators.ordering import with_next
+from stagewise.operators.ordering import with_last_known, with_next
 
 
 def typed_changes(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -35,29 +35,39 @@ def merge_upsert(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return current_rows(latest).select(key, *values, "commit_ts")
 
 
-def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> DataFrame:
-    """Every distinct version of each key with its validity interval.
+def distinct_versions(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every version of each key: its typed values, ``op``, and ``_file``, ``_record`` and
+    ``_content``, which order versions of equal commit time.
 
-    Changes equal in key, commit time, marker and all typed values count
-    once; versions are ordered by commit time, file and record number, and
-    each is valid until the next version's commit time.  The next version
-    is found without gathering a key's versions in one task
-    (:func:`stagewise.operators.ordering.with_next`).
+    Changes equal in key, commit time and all typed values count once, with the
+    marker of the first.
     """
     key = spec.key_column.name
     all_values = [c.name for c in spec.data_columns if c.name not in (key, "commit_ts")]
     usable = filter_computed(changes, F.col(key).isNotNull() & F.col("commit_ts").isNotNull())
-    versions = usable.groupBy(key, "commit_ts", "op", *all_values).agg(
-        F.min(F.struct("file_name", "record_no")).alias("_pos")
+    versions = usable.groupBy(key, "commit_ts", *all_values).agg(
+        F.min(F.struct("file_name", "record_no", "op")).alias("_pos")
     )
     # Ties in position (a record redelivered with other content) are broken
     # by the version's content, so the order is total.
-    versions = versions.select(
+    return versions.select(
         "*",
         F.col("_pos.file_name").alias("_file"),
         F.col("_pos.record_no").alias("_record"),
-        F.xxhash64("op", *[F.col(f"`{v}`") for v in all_values]).alias("_content"),
+        F.col("_pos.op").alias("op"),
+        F.xxhash64("_pos.op", *[F.col(f"`{v}`") for v in all_values]).alias("_content"),
     )
+
+
+def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> DataFrame:
+    """Every distinct version of each key with its validity interval.
+
+    Versions (see :func:`distinct_versions`) are ordered by commit time, file and
+    record number, and each is valid until the next version's commit time.  The next
+    version is found without gathering a key's versions in one task
+    (:func:`stagewise.operators.ordering.with_next`).
+    """
+    key, versions = spec.key_column.name, distinct_versions(changes, spec)
     ordered = with_next(versions, key, ["commit_ts", "_file", "_record", "_content"], "commit_ts", "valid_to")
     return ordered.select(
         key,
@@ -69,6 +79,45 @@ def scd2_history(changes: DataFrame, spec: TableSpec, values: list[str]) -> Data
     )
 
 
+def state_as_of(
+    versions: DataFrame, spec: TableSpec, changes: DataFrame, other: TableSpec, values: list[str]
+) -> DataFrame:
+    """Each version with the row of ``other`` that its reference named at that time.
+
+    ``versions`` (see :func:`distinct_versions`) refer to ``other`` by the name of its key.
+    The row's state is its latest change up to the version's commit time.  Before its first
+    change it is that change, if it comes from a full load, since the row was there before
+    the extract.  Versions and changes are put into one order of time per reference
+    (:func:`stagewise.operators.ordering.with_last_known`).  Returns the version's key,
+    ``valid_from``, the reference, the state's ``since`` and ``values``, which are NULL where
+    there is no row.
+    """
+    key, ref = spec.key_column.name, other.key_column.name
+    own = versions.select(F.col(ref), F.col("commit_ts").alias("at"), F.lit(1).alias("side"), F.col(key).alias("id"), "_file", "_record", "_content")
+    state = F.struct(F.col("commit_ts").alias("since"), "op", "file_name", *values)
+    usable = filter_computed(changes, F.col(ref).isNotNull() & F.col("commit_ts").isNotNull())
+    # Changes come before versions of the same time, so equal times count.
+    states = usable.select(
+        ref,
+        F.col("commit_ts").alias("at"),
+        F.lit(0).alias("side"),
+        F.col("file_name").alias("_file"),
+        F.col("record_no").alias("_record"),
+        state.alias("state"),
+    )
+    merged = states.unionByName(own.filter(F.col(ref).isNotNull()), allowMissingColumns=True)
+    order = ["at", "side", "_file", "_record", "id", "_content"]
+    known = with_last_known(merged, ref, order, "state", "last", "first").filter("side = 1")
+    before = F.when(F.col("first.file_name").startswith("LOAD"), F.col("first"))
+    found = known.withColumn("state", F.coalesce("last", before))
+    found = found.withColumn("state", F.when(F.col("state.op") != "D", F.col("state")))
+    none = own.filter(F.col(ref).isNull()).withColumn("state", F.lit(None).cast(found.schema["state"].dataType))
+    columns = ["id", "at", ref, "state"]
+    return found.select(columns).unionByName(none.select(columns)).select(
+        F.col("id").alias(key), F.col("at").alias("valid_from"), ref, "state.since", *(f"state.{v}" for v in values)
+    )
+
+
 def keyed_changes(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Change rows of the catalog's marked tables (see :func:`change_rows`)."""
     return change_rows(staged, Catalog({t.name: t for t in catalog.marked()}))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog
+from stagewise.functions.plan import filter_computed
 from stagewise.operators import catalog_report, conform, quality, runs, staging, state, tasks
 from stagewise.operators.cells import catalog_tables_frame
 from stagewise.operators.hierarchy import manager_chains
+from stagewise.operators.sampling import priority_sample
 from stagewise.plans import loads
 from stagewise.sources.staged import parse_table, read_catalog, read_staged, read_staged_records, read_table
 
@@ -156,6 +158,26 @@ def scd2_history_job(spark: SparkSession, data_dir: str, table: str = "work_orde
     )
 
 
+def work_order_vehicle_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each work order with its vehicle as it was at that time."""
+    catalog, staged = _inputs(spark, data_dir)
+    orders, vehicles = catalog["work_orders"], catalog["vehicles"]
+    versions = state.distinct_versions(state.typed_changes(staged, orders), orders)
+    found = state.state_as_of(
+        versions, orders, state.typed_changes(staged, vehicles), vehicles, ["depot_id", "odometer_km", "in_service"]
+    )
+    return found.withColumnRenamed("since", "vehicle_from")
+
+
+def ledger_audit_sample_job(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """Up to ``size`` current ledger entries per currency, with the amount each stands for."""
+    catalog, staged = _inputs(spark, data_dir)
+    spec = catalog["ledger_entries"]
+    current = state.merge_upsert(state.typed_changes(staged, spec), spec)
+    entries = filter_computed(current.select("currency", "entry_id", "amount"), F.col("amount") != 0)
+    return priority_sample(entries, "currency", "entry_id", "amount", size)
+
+
 def deleted_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, staged = _inputs(spark, data_dir)
     return state.deleted_keys(staged, catalog)

@@ -169,11 +169,10 @@ def scd2_history(M, table="work_orders"):
     for r, f, v in rows:
         if v[ki] is None or v[ci] is None:
             continue
-        pos = (r["file_name"], r["record_no"])
-        if (v, f[0]) not in versions or pos < versions[(v, f[0])]:
-            versions[(v, f[0])] = pos
+        first = (r["file_name"], r["record_no"]), f[0]
+        versions[v] = min(versions.get(v, first), first)
     per_key = collections.defaultdict(list)
-    for (v, op), pos in versions.items():
+    for v, (pos, op) in versions.items():
         per_key[v[ki]].append((v[ci], pos, op, v))
     out = []
     for key, vs in per_key.items():
@@ -185,6 +184,28 @@ def scd2_history(M, table="work_orders"):
     return out
 
 
+def work_order_vehicle_as_of(M):
+    """Each version looks through all changes of its vehicle."""
+    names, rows = M.typed("vehicles")
+    changes = collections.defaultdict(list)
+    for r, f, v in rows:
+        d = dict(zip(names, v))
+        if d["vehicle_id"] is not None and d["commit_ts"] is not None:
+            changes[d["vehicle_id"]].append(((d["commit_ts"], r["file_name"], r["record_no"]), f[0], d))
+    names, rows = M.typed("work_orders")
+    out = []
+    for v in {v for _r, _f, v in rows}:
+        order = dict(zip(names, v))
+        if order["wo_id"] is None or order["commit_ts"] is None:
+            continue
+        own = sorted(changes[order["vehicle_id"]], key=lambda c: c[0])
+        known = [c for c in own if c[0][0] <= order["commit_ts"]][-1:] or [c for c in own[:1] if c[0][1].startswith("LOAD")]
+        d = {} if not known or known[0][1] == "D" else known[0][2]
+        state = [d.get(c) for c in ("commit_ts", "depot_id", "odometer_km", "in_service")]
+        out.append((order["wo_id"], order["commit_ts"], order["vehicle_id"], *state))
+    return out
+
+
 def orphan_vehicle_refs(M):
     vehicles = {r["vehicle_id"] for r in current(M, "vehicles")}
     counts = collections.Counter()
