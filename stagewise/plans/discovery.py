@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewise.operators import constraints
+from stagewise.operators import constraints, dates
 from stagewise.plans.parallel import map_concurrently
 from stagewise.sources.staged import read_catalog, read_staged_records
 
@@ -21,3 +21,8 @@ def key_discovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_discovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of all tables that refer to some table's key."""
     return constraints.references(read_staged_records(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def failed_date_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every date or time lost in casts means, by its column's habit."""
+    return dates.recovered_dates(read_staged_records(spark, data_dir), read_catalog(spark, data_dir))

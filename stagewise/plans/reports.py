@@ -298,6 +298,12 @@ def run_history_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_history_by_table(read_table(spark, data_dir, "load_runs"), catalog_tables_frame(spark, catalog))
 
 
+def stale_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table's last successful load lags behind its staged records."""
+    catalog, staged = _inputs(spark, data_dir)
+    return runs.stale_targets(read_table(spark, data_dir, "load_runs"), staged, catalog_tables_frame(spark, catalog))
+
+
 def run_duration_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_duration_stats(read_table(spark, data_dir, "load_runs"))
 

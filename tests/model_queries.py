@@ -422,3 +422,48 @@ def reference_discovery(M):
         best = max((h[-1] for h in hits), default=None)
         out += [(t, name, *h, h[-1] == best) for h in hits]
     return out
+
+
+MONTH_NAMES = [dt.date(2000, m, 1).strftime("%B").lower() for m in range(1, 13)]
+
+
+def read_date(parts, time, order):
+    """The time that three parts mean in an order such as dmy, or None."""
+    p = dict(zip(order, parts))
+    try:
+        if re.fullmatch(r"\d{1,2}", p["m"]):
+            month = int(p["m"])
+        else:
+            name = p["m"].lower()
+            month = 1 + next(i for i, n in enumerate(MONTH_NAMES) if name in (n, n[:3]))
+        if not re.fullmatch(r"\d{1,2}", p["d"]) or not re.fullmatch(r"\d{4}" if order == "ymd" else r"\d{4}|\d{2}", p["y"]):
+            return None
+        year = int(p["y"]) + (2000 if len(p["y"]) == 2 else 0)
+        return dt.datetime(year, month, int(p["d"]), *map(int, time.split(":") if time else ()))
+    except (ValueError, StopIteration):
+        return None
+
+
+def failed_date_recovery(M):
+    out = []
+    for t in M.tables:
+        for c in M.data_columns(t):
+            kind = brute.engine_type(c["col_name"], c["col_type"])
+            if kind not in ("date", "timestamp"):
+                continue
+            texts = collections.Counter(
+                f[c["col_pos"]] for _r, f in M.parsed(t) if f[c["col_pos"]] is not None and brute.cast(f[c["col_pos"]], kind) is None
+            )
+            read = {}
+            for text in texts:
+                m = re.fullmatch(r"(\w+)([-/. ])(\w+)\2(\d+)(?: (\d\d:\d\d(?::\d\d)?))?", text.strip(), re.ASCII)
+                read[text] = [read_date(m.group(1, 3, 4), m[5], o) if m else None for o in ("dmy", "mdy", "ymd")]
+            day, month = (sum(n for text, n in texts.items() if read[text][i]) for i in (0, 1))
+            for text, n in texts.items():
+                d, m, y = read[text]
+                if d and m and d != m:
+                    meant = d if day > month else m if month > day else None
+                else:
+                    meant = d or m or y
+                out.append((t, c["col_name"], text, n, meant))
+    return out

@@ -130,3 +130,25 @@ def test_type_rules(name, ctype, engine, ddl):
 
     assert engine_type_name(engine_type(name, ctype)) == engine
     assert target_type(name, ctype) == ddl
+
+
+def test_readings_of_dates_in_other_formats(spark):
+    import datetime as dt
+
+    from stagewise.operators.dates import readings
+
+    expected = {
+        "05-JAN-26": (dt.datetime(2026, 1, 5), None, None),
+        " 5 January 2026 07:08 ": (dt.datetime(2026, 1, 5, 7, 8), None, None),
+        "jan/5/2026": (None, dt.datetime(2026, 1, 5), None),
+        "03.04.2026 23:59:59": (dt.datetime(2026, 4, 3, 23, 59, 59), dt.datetime(2026, 3, 4, 23, 59, 59), None),
+        "2026/1/31": (None, None, dt.datetime(2026, 1, 31)),
+        **dict.fromkeys(
+            ["2026-02-30", "26-01-31x", "1-2.2026", "1--2026", "32.1.2026", "1.1.26 24:00", "1.1.26 1:00", "1.1.26 00:00:60"]
+            + ["janu-1-2026", "1.1.126", "n/a", "", None, "1-1-2026-1"],
+            (None, None, None),
+        ),
+    }
+    rows = spark.createDataFrame([(t,) for t in expected], "t string")
+    got = {r.t: tuple(r.r) for r in rows.select("t", readings(F.col("t")).alias("r")).collect()}
+    assert got == expected
