@@ -117,10 +117,11 @@ def marked_changes(staged: DataFrame, catalog: Catalog) -> DataFrame:
 def change_volume_by_hour(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Inserts, updates and deletes per table and commit hour.
 
-    Each (location, file_name, record_no) counts once.
+    Each (location, file_name, record_no) counts once, as first delivered.
     """
-    ch = marked_changes(staged, catalog).dropDuplicates(["location", "file_name", "record_no"])
-    ch = ch.filter(F.col("commit_ts").isNotNull())
+    first = F.min(F.struct("staged_at", "commit_ts", "op")).alias("first")
+    ch = marked_changes(staged, catalog).groupBy("table_name", "location", "file_name", "record_no").agg(first)
+    ch = ch.select("table_name", "first.*").filter(F.col("commit_ts").isNotNull())
     return ch.groupBy("table_name", start_of_hour(F.col("commit_ts")).alias("hour")).agg(
         F.count(F.when(F.col("op") == "I", 1)).alias("inserts"),
         F.count(F.when(F.col("op") == "U", 1)).alias("updates"),

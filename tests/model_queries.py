@@ -467,3 +467,107 @@ def failed_date_recovery(M):
                     meant = d or m or y
                 out.append((t, c["col_name"], text, n, meant))
     return out
+
+
+# --- loads and their checks ----------------------------------------------------
+
+
+def read_target(M):
+    return typed(M, "sensor_batches")
+
+
+def preview_loaded_rows(M):
+    names, rows = M.typed("work_orders")
+    order = ["wo_id", "commit_ts"] + [n for n in names if n not in ("wo_id", "commit_ts")]
+    rows = [tuple(v[names.index(n)] for n in order) for _r, _f, v in rows]
+    return sorted(rows, key=lambda r: [(x is None, 0 if x is None else x) for x in r])[:10]
+
+
+def reconcile_counts(M):
+    return [(t, len(M.records(t)), len(M.records(t)), True) for t in M.tables]
+
+
+def roundtrip_check(M):
+    return [(t, len(M.records(t)), True) for t in M.tables]
+
+
+def typed_archive_export(M):
+    out = collections.Counter()
+    for t in M.tables:
+        names, rows = M.typed(t)
+        for _r, _f, v in rows:
+            ts = v[names.index("commit_ts")] if "commit_ts" in names else None
+            out[t, None if ts is None else ts.date()] += 1
+    return [(*key, n) for key, n in out.items()]
+
+
+def cast_failure_quarantine(M, table="work_orders"):
+    out = []
+    for r, f in M.parsed(table):
+        for c in M.data_columns(table):
+            raw = f[c["col_pos"]]
+            if raw is not None and brute.cast(raw, brute.engine_type(c["col_name"], c["col_type"])) is None:
+                out.append((r["location"], r["file_name"], r["record_no"], c["col_name"], raw))
+    return out
+
+
+def declared_width(c):
+    """Type and width of a target column of limited length, or None."""
+    kind = brute.norm_type(c["col_type"])
+    sized = re.match(r"(varchar|char)\((\d+)\)$", kind)
+    if brute.engine_type(c["col_name"], kind) == "string" and sized:
+        return sized[1].upper(), int(sized[2])
+    if "id" in c["col_name"].lower():
+        text = brute.engine_type(c["col_name"], kind) == "string"
+        return (("CHAR", 1) if kind == "char" else ("VARCHAR", 30)) if text else None
+    if kind == "char":
+        return "CHAR", 1
+    own = ("binary", "array", "map", "struct", "small", "date", "boolean", "int", "integer", "bigint", "long", "double", "float")
+    if kind in own or kind.startswith(("decimal", "timestamp")):
+        return None
+    return "VARCHAR", 255
+
+
+def target_type_conformance(M):
+    out = []
+    for t in M.tables:
+        names, rows = M.typed(t)
+        for i, c in enumerate(M.data_columns(t)):
+            if width := declared_width(c):
+                over = sum(v[i] is not None and len(v[i]) > width[1] for _r, _f, v in rows)
+                out.append((t, c["col_name"], f"{width[0]}({width[1]})", over))
+    return out
+
+
+def inferred_text_types(M):
+    out = []
+    for t in M.tables:
+        for c in M.data_columns(t):
+            kind = brute.norm_type(c["col_type"])
+            declared = "smallint" if kind == "smallint" else brute.engine_type("x", kind)
+            if kind == "numeric":
+                declared = "decimal(38,18)"
+            text = kind == "string" or kind.startswith(("varchar", "char"))
+            if brute.engine_type(c["col_name"], kind) != "string" or text:
+                continue
+            values = [f[c["col_pos"]] for _r, f in M.parsed(t) if f[c["col_pos"]] is not None]
+            fits = {
+                "bigint": lambda v: re.fullmatch(r"[+-]?\d+", v.strip()) and brute.to_int(v, "bigint") is not None,
+                "double": lambda v: brute.to_double(v) is not None,
+                "boolean": lambda v: brute.to_bool(v) is not None,
+                "date": lambda v: brute.to_ts(v) is not None,
+            }
+            inferred = next((k for k, fit in fits.items() if values and all(map(fit, values))), "string")
+            misfits = 0 if declared == "string" else sum(brute.cast(v, declared) is None for v in values)
+            out.append((t, c["col_name"], len(values), inferred, misfits))
+    return out
+
+
+def table_name_resolution(M, latest_docs, args):
+    names = collections.Counter(("mapping", r[2]) for r in selected_table_names(latest_docs) if r[1] == 200)
+    names.update(("run_arg", a) for a in args if a is not None)
+    known = {t.lower(): t for t in M.tables}
+    return [
+        (origin, name, n, re.fullmatch(r"[A-Za-z0-9_]{1,64}", name) is not None, known.get(name.lower()))
+        for (origin, name), n in names.items()
+    ]

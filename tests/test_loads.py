@@ -46,6 +46,34 @@ def test_create_append_replace(spark, small_dir):
     assert dict(back.dtypes)["capacity"] == "smallint" and dict(back.dtypes)["total"] == "decimal(10,0)"
 
 
+def test_partial_and_doubled_loads_do_not_match(spark):
+    assert loads.LoadReport("t", 5, 5).matches
+    for source, target in ((5, 4), (5, 10), (5, None), (None, None)):
+        assert not loads.LoadReport("t", source, target).matches
+
+
+def test_counts_tell_a_damaged_target(spark, small_dir, monkeypatch):
+    def damaged(target, spec, rows, source_rows=None, exact=False):
+        target.create(spec)
+        target.append(spec.name, rows.unionByName(rows) if spec.name == "depots" else rows.limit(3))
+
+    monkeypatch.setattr(loads, "create_and_load", damaged)
+    report = {r.table_name: r for r in loads.reconcile_counts_job(spark, small_dir).collect()}
+    assert report["depots"].target_rows == 2 * report["depots"].source_rows
+    assert not report["depots"].matches and not report["staff"].matches
+
+
+def test_differences_between_bags_of_rows(spark):
+    from stagewise.operators.compare import row_diff
+
+    nan = float("nan")
+    source = spark.createDataFrame([(1, nan), (1, nan), (None, 0.5), (2, None)], "k int, v double")
+    target = spark.createDataFrame([(1, nan), (2, None), (2, None), (2, None), (3, 1.0)], "k int, v double")
+    found = {(r.side, r.copies, r.k) for r in row_diff(source, target).collect()}
+    assert found == {("missing", 1, 1), ("missing", 1, None), ("extra", 2, 2), ("extra", 1, 3)}
+    assert row_diff(source, source).collect() == []
+
+
 def test_load_job_rejects_bad_names(spark, small_dir):
     catalog = read_catalog(spark, small_dir)
     staged = read_table(spark, small_dir, "staged_records")
