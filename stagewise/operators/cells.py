@@ -3,10 +3,12 @@
 Column-level reports (profiles, cast failures, width checks) need every
 value of every table next to its column's rules.  Rather than scanning the
 staged records once per table, all records are parsed once to the widest
-catalog width and each field position is bound, per table, to its column by
-a CASE over the record's folder.  The result is exploded to one row per
-selected cell; aggregations over it run with map-side partial aggregation,
-so no column's values ever gather in one task before being reduced.
+catalog width, exploded to one row per field, and joined with the catalog's
+columns by table and position.  What a report computes per cell depends on the
+column's type, so each of its fields is one CASE over the distinct rules: the
+plan grows with the number of types, not of tables.  Aggregations over the cells
+run with map-side partial aggregation, so no column's values ever gather in one
+task before being reduced.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.catalog import Catalog, ColumnSpec, TableSpec
-from stagewise.sources.staged import RECORD_META, TABLE_INDEX, location_case, parse_all
+from stagewise.sources.staged import RECORD_META, parse_fields
 
 CellField = Callable[[TableSpec, ColumnSpec, Column], Column]
 
@@ -58,36 +60,42 @@ def column_cells(
     text to an expression; all branches of one field must share a type.
     Rows come from non-empty records only, one per record and column.
     """
-    columns = list(columns)
-    tables = {t.name: t for t, _ in columns}
-    sub = Catalog(tables)
-    wanted: dict[int, dict[str, ColumnSpec]] = {}
+    raw, columns = F.col("_raw"), list(columns)
+    tables = {t.name: (i, t) for i, t in enumerate({t.name: t for t, _ in columns}.values())}
+    # Per field, each distinct expression and its number.
+    rules: dict[str, dict[str, tuple[int, Column]]] = {name: {} for name in fields}
+    bound = []
     for t, c in columns:
-        wanted.setdefault(c.pos, {})[t.name] = c
-    parsed = parse_all(staged, sub)
-
-    structs = []
-    for pos in sorted(wanted):
-        by_table = wanted[pos]
-        raw = F.col(f"_c{pos}")
-        positions = {t.name: i for i, t in enumerate(sub)}
-        present = F.col(TABLE_INDEX).isin([positions[name] for name in by_table])
-
-        def field(fn, by_table=by_table, raw=raw):
-            def value(spec: TableSpec):
-                c = by_table.get(spec.name)
-                return None if c is None else fn(spec, c, raw)
-
-            return location_case(sub, value, index_column=TABLE_INDEX)
-
-        parts = [field(lambda t, c, raw: F.lit(c.name)).alias("col_name"), F.lit(pos).alias("col_pos")]
-        parts += [field(fn).alias(name) for name, fn in fields.items()]
-        structs.append(F.when(present, F.struct(*parts)))
-    meta = [F.col(c) for c in RECORD_META] if keep_meta else []
-    # Positions a table lacks give NULL cells; they are dropped after the
-    # explode, which keeps the per-row work in generated code.
-    exploded = parsed.select("table_name", *meta, F.explode(F.array(*structs)).alias("cell"))
-    return exploded.filter(F.col("cell").isNotNull()).select("table_name", *meta, "cell.*")
+        numbers = []
+        for name, fn in fields.items():
+            rule = fn(t, c, raw)
+            numbers.append(rules[name].setdefault(str(rule), (len(rules[name]), rule))[0])
+        bound.append((tables[t.name][0], t.name, c.pos, c.name, *numbers))
+
+    spark = staged.sparkSession
+    numbered = "".join(f", _rule{i} int" for i in range(len(fields)))
+    # Both frames come from the collected catalog: one row per table and per column.
+    by_column = spark.createDataFrame(bound, f"_table int, table_name string, col_pos int, col_name string{numbered}")
+    by_folder = spark.createDataFrame([(t.location, i) for i, t in tables.values()], "location string, _table int")
+    records = staged.filter(F.col("location").isin([t.location for _, t in tables.values()]) & (F.col("record") != ""))
+    width = max((c.pos for _, c in columns), default=0) + 1
+    parsed = records.join(F.broadcast(by_folder), "location").select(
+        "_table", *(RECORD_META if keep_meta else []), parse_fields(F.col("record"), width).alias("f")
+    )
+    values = F.array(*(F.col(f"f._c{i}") for i in range(width)))
+    cells = parsed.select("_table", *(RECORD_META if keep_meta else []), F.posexplode(values).alias("col_pos", "_raw"))
+
+    def chosen(i: int, options: Iterable[tuple[int, Column]]) -> Column:
+        # Only one of them applies to a cell.
+        return F.coalesce(*(F.when(F.col(f"_rule{i}") == number, rule) for number, rule in options))
+
+    return cells.join(F.broadcast(by_column), ["_table", "col_pos"]).select(
+        "table_name",
+        *(RECORD_META if keep_meta else []),
+        "col_name",
+        "col_pos",
+        *(chosen(i, options.values()).alias(name) for i, (name, options) in enumerate(rules.items())),
+    )
 
 
 def catalog_columns_frame(spark: SparkSession, catalog: Catalog, include_marker: bool = False) -> DataFrame:

@@ -121,23 +121,23 @@ def references(staged: DataFrame, catalog: Catalog, missing_percent: int = MISSI
     these sets only, so no two columns are ever joined.
     """
     columns = select_columns(catalog, lambda t, c: _kind(c) is not None and c != t.commit_column)
-    numbers = {(t.name, c.pos): i for i, (t, c) in enumerate(columns)}
+    described = staged.sparkSession.createDataFrame(
+        [(i, t.name, c.name, c.pos, c == t.key_column) for i, (t, c) in enumerate(columns)],
+        "column int, table_name string, col_name string, col_pos int, is_key boolean",
+    )
     cells = column_cells(
         staged,
         catalog,
         columns,
         {
-            "column": lambda t, c, raw: F.lit(numbers[t.name, c.pos]),
             "kind": lambda t, c, raw: F.lit(_kind(c)),
             "value": lambda t, c, raw: cast_column(c, raw).cast("string"),
         },
     )
-    holders = cells.filter("value is not null").groupBy("kind", "value").agg(F.sort_array(F.collect_set("column")).alias("columns"))
+    # One row per catalog column.
+    cells = cells.filter("value is not null").join(F.broadcast(described), ["table_name", "col_pos"])
+    holders = cells.groupBy("kind", "value").agg(F.sort_array(F.collect_set("column")).alias("columns"))
     sets = holders.groupBy("columns").agg(F.count("*").alias("n"))
-    described = staged.sparkSession.createDataFrame(
-        [(i, t.name, c.name, c == t.key_column) for i, (t, c) in enumerate(columns)],
-        "column int, table_name string, col_name string, is_key boolean",
-    )
     keys = [i for i, (t, c) in enumerate(columns) if c == t.key_column]
     of_sets = sets.select("n", "columns", F.explode("columns").alias("column"))
     sizes = of_sets.groupBy("column").agg(F.sum("n").alias("distinct_values"))

@@ -55,15 +55,19 @@ def file_skew_report(staged: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def redelivered_files(staged: DataFrame) -> DataFrame:
-    """Files with a record number in more than one row, and whether copies agree."""
+    """Files with a record number in more than one row, and whether copies agree.
+
+    Texts are compared by 128 bits of hashes, so they are not shuffled themselves.
+    """
+    hashes = F.xxhash64("record"), F.xxhash64(F.lit(1), "record")
     per_record = staged.groupBy("location", "file_name", "record_no").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("record").alias("texts"),
+        ((F.min(hashes[0]) == F.max(hashes[0])) & (F.min(hashes[1]) == F.max(hashes[1]))).alias("same"),
     )
     per_file_records = per_record.groupBy("location", "file_name").agg(
         F.max("n").alias("max_n"),
         F.count(F.lit(1)).alias("distinct_records"),
-        F.max("texts").alias("max_texts"),
+        F.min("same").alias("same_content"),
     ).filter(F.col("max_n") > 1)
     per_file = staged.groupBy("location", "file_name").agg(
         F.count_distinct(F.struct("staged_at")).alias("deliveries"),
@@ -72,7 +76,7 @@ def redelivered_files(staged: DataFrame) -> DataFrame:
     return per_file_records.join(per_file, ["location", "file_name"]).select(
         "location", "file_name", "deliveries", "rows",
         F.col("distinct_records").cast("bigint").alias("distinct_records"),
-        (F.col("max_texts") <= 1).alias("same_content"),
+        "same_content",
     )
 
 

@@ -15,6 +15,7 @@ from stagewise.functions.plan import filter_computed
 from stagewise.operators.changes import change_rows, current_rows, latest_changes
 from stagewise.operators.conform import typed_rows
 from stagewise.operators.ordering import with_last_known, with_next
+from stagewise.session import fresh_dir
 
 
 def typed_changes(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -139,8 +140,12 @@ def current_state_counts(staged: DataFrame, catalog: Catalog, tables: DataFrame)
     """Live and deleted keys and distinct change records per marked table.
 
     A record that is delivered again counts once, even if the copy has another key.
+    Records are parsed once; what both counts need is stored.
     """
-    changes = filter_computed(keyed_changes(staged, catalog), F.col("key_text").isNotNull())
+    path = fresh_dir(staged.sparkSession, "changes")
+    narrow = ["table_name", "location", "file_name", "record_no", "commit_ts", "op", "key_text"]
+    keyed_changes(staged, catalog).select(narrow).write.parquet(path)
+    changes = staged.sparkSession.read.parquet(path).filter("key_text is not null")
     usable = F.col("commit_ts").isNotNull()
     latest = F.max(F.when(usable, F.struct("commit_ts", "file_name", "record_no", "op")))
     per_key = changes.groupBy("table_name", "key_text").agg(latest.alias("_l"))
