@@ -56,15 +56,15 @@ class BucketedTarget:
         """The live rows of the buckets in ``state``, with their bucket."""
         schema = T.StructType(list(self.schema.fields)).add("version", T.LongType()).add("bucket", T.IntegerType())
         rows = self.spark.createDataFrame([], schema)
-        versions = {
-            "base": [(b, base) for b, (base, _) in state.items() if base is not None],
-            "deltas": [(b, delta) for b, (_, deltas) in state.items() for delta in deltas],
-        }
-        for kind, folders in versions.items():
-            if folders:
-                paths = [f"{self.root}/{kind}/version={version}/bucket={b}" for b, version in folders]
-                stored = self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*paths)
-                rows = rows.unionByName(stored)
+        wanted: dict[tuple[str, int], list[int]] = {}
+        for b, (base, deltas) in state.items():
+            for kind, version in [("base", base)] * (base is not None) + [("deltas", delta) for delta in deltas]:
+                wanted.setdefault((kind, version), []).append(b)
+        for (kind, version), buckets in wanted.items():
+            # Spark opens the folders of these buckets only.
+            stored = self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+            stored = stored.parquet(f"{self.root}/{kind}/version={version}")
+            rows = rows.unionByName(stored.filter(F.col("bucket").isin(buckets)))
         columns = [f"`{f.name}`" for f in self.schema.fields]
         newest = rows.groupBy("bucket", f"`{self.key}`").agg(F.max_by(F.struct(*columns), "version").alias("row"))
         return newest.select("row.*", "bucket").filter(F.col("op").isin("I", "U"))
