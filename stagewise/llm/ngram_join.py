@@ -10,7 +10,8 @@ the given percentage; linked documents form components.
    that more than ``COMMON`` sets have in their samples come last in the choice,
    so common passages do not bring unrelated texts together.  Sets whose samples
    overlap enough belong to one family, as do all that chose a common shingle.
-   Sampling errs with a chance below 1e-9 for a pair at the threshold.
+   A pair exactly at the threshold can be missed, with a chance of about one in 100,000 at
+   85% and one in 2,000 at 80%, where one text is mostly a passage that many others share.
 3. *Trees.*  Only families of two or more load their full sets.  A signature tree
    over a block of them holds OR-combined bitmaps and size ranges; traversing it
    against itself drops node pairs whose greatest possible overlap is too small,
