@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -165,10 +166,57 @@ def test_secret_patterns_and_the_field():
     draw = np.random.default_rng(0)
     samples = [f"{prose(9, i)} password={draw.bytes(12).hex()} {prose(9, i + 99)} bob{i}@mail.example.com" for i in range(80)]
     field = secret_scan.fit(samples)
-    found = secret_scan.find_secrets(text, field)
+    (found,) = secret_scan.find_secrets([text], field)
     assert set(spans) <= set(found) and hidden in [text[a:b] for a, b, kind in found if kind == "model"]
-    assert secret_scan.find_secrets(f"{prose(30, 7)} eve77@mail.example.com", field) == []
-    assert secret_scan.find_secrets("", secret_scan.fit([])) == []
+    assert secret_scan.find_secrets(["", None, deadbeef := "deadbeef" * 2], secret_scan.fit([])) == [
+        [],
+        [],
+        [(0, len(deadbeef), "hex")],
+    ]
+
+
+def test_secrets_beyond_the_patterns_and_clean_texts():
+    # Credentials are made up for the test.
+    draw = np.random.default_rng(0)
+
+    def words(n, seed):
+        return re.sub(r"\d", "", prose(n, seed))
+
+    samples = [
+        f'{words(9, i)} {["token", "password", "api_key"][i % 3]} = "{draw.bytes(12).hex()}" {words(9, i + 99)} '
+        f"bob{i}@mail.example.com. Order {i * 7919}: the Documentation says so, unfortunately"
+        for i in range(120)
+    ]
+    field = secret_scan.fit(samples)
+    hidden = {"Authorization: Bearer QwErTyUiOpAsDfGh": "QwErTyUiOpAsDfGh", "pwd: hunter2": "hunter2"}
+    texts = [f"{words(20, 5)} — é {text} {words(20, 6)}" for text in hidden]
+    found = secret_scan.find_secrets(texts, field)
+    assert [[text[a:b] for a, b, _ in spans] for text, spans in zip(texts, found, strict=True)] == [[x] for x in hidden.values()]
+    clean = [f"{words(30, 7)} eve77@mail.example.com", "the password is wrong, see the token: none", "Unfortunately so", None]
+    assert secret_scan.find_secrets(clean, field) == [[]] * 4
+
+
+def test_field_agrees_with_trying_all_taggings():
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 5, 7):
+        scores, moves = draw.normal(-0.5, 2, (size, 3)), draw.normal(0, 1, (3, 3))
+        totals = {}
+        for tags in product(range(3), repeat=size):
+            chain = [0, *tags, 0]
+            if (secret_scan.OUTSIDE, secret_scan.INSIDE) not in pairwise(chain):
+                totals[tags] = sum(scores[range(size), tags]) + sum(moves[a, b] for a, b in pairwise(chain))
+        best = max(totals, key=totals.get)
+        assert tuple(secret_scan.viterbi(scores, moves)) == best
+        sure = ~secret_scan.undecided(scores, moves)
+        assert not np.array(best)[sure].any()
+
+        padded = np.full((1, size + 2, 3), -1e4)
+        padded[:, :, 0] = 0
+        padded[0, 1:-1] = scores
+        norm, tags, _ = secret_scan.expected_tags(padded, moves)
+        assert np.isclose(norm[0], np.log(sum(np.exp(v) for v in totals.values())))
+        share = sum(np.exp(v - norm[0]) for t, v in totals.items() if t[0] == secret_scan.BEGIN)
+        assert np.isclose(tags[0, 1, secret_scan.BEGIN], share)
 
 
 def test_redaction_keeps_the_rest(spark, docs):
