@@ -7,11 +7,12 @@ the given percentage; linked documents form components.
    nothing however many there are.  Each set keeps its ``SAMPLE`` smallest
    shingle hashes, a uniform sample of the set.
 2. *Families.*  Sets that share one of ``KEYS`` sampled shingles meet.  Shingles
-   that more than ``COMMON`` sets have in their samples come last in the choice,
-   so common passages do not bring unrelated texts together.  Sets whose samples
-   overlap enough belong to one family, as do all that chose a common shingle.
-   A pair exactly at the threshold can be missed, with a chance of about one in 100,000 at
-   85% and one in 2,000 at 80%, where one text is mostly a passage that many others share.
+   that more than ``COMMON`` sets have in their samples are chosen only by sets that
+   largely consist of such, so common passages do not bring unrelated texts together.
+   Sets whose samples overlap enough belong to one family, as do all that chose a
+   common shingle.  Sets of at most ``SAMPLE`` shingles never miss each other.  Longer
+   ones can, if hardly any of the shingles that they share is in both samples: about
+   one pair in a million exactly at 80%, far fewer above.
 3. *Trees.*  Only families of two or more load their full sets.  A signature tree
    over a block of them holds OR-combined bitmaps and size ranges; traversing it
    against itself drops node pairs whose greatest possible overlap is too small,
@@ -190,15 +191,20 @@ def _families(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", F.posexplode("sample").alias("at", "key"))
     counts = tokens.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = tokens.join(counts, "key").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("at", "key", "n"))).alias("met"))
-    ranked = f"""
-        transform(met, m -> struct(m.key as key, m.n > {COMMON} as common,
-            if(m.n > {COMMON}, size(sample) - size(common) + size(filter(common, c -> c < m.at)),
-                m.at - size(filter(common, c -> c < m.at))) as rank))
+    # Common shingles leave their places to the next ones, and have places of their own.
+    choice = f"""
+        concat(
+            filter(transform(filter(met, m -> m.n <= {COMMON}), m -> struct(m.key as key, false as common,
+                m.at - size(filter(common, c -> c < m.at)) as rank)), r -> r.rank < {KEYS}),
+            if(100 * size(common) >= {SAMPLE_PERCENT} * size(sample),
+                transform(slice(filter(met, m -> m.n > {COMMON}), 1, {KEYS}), m -> struct(m.key as key, true as common,
+                    m.at as rank)),
+                array()))
     """
     chosen = written(
         sets.join(met, "set_id")
         .withColumn("common", F.expr(f"transform(filter(met, m -> m.n > {COMMON}), m -> m.at)"))
-        .withColumn("choice", F.expr(f"filter({ranked}, r -> r.rank < {KEYS})"))
+        .withColumn("choice", F.expr(choice))
         .select("set_id", "sample", "choice"),
         "chosen-shingles",
     )

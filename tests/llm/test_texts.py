@@ -153,6 +153,16 @@ def test_large_families_are_joined_in_blocks():
     assert leaders == exact
 
 
+def test_sets_of_common_shingles_meet_whatever_else_they_hold(spark):
+    passage = list(range(1000, 1048))
+    # Each set but the first has as many rare shingles as there are keys, all before the common ones.
+    rows = [(0, passage)] + [(i, [i * 10_000 - 9_000_000 + j for j in range(20)] + passage[:28]) for i in range(1, 131)]
+    rows += [(i, [i * 10_000 + j for j in range(40)] + passage[:8]) for i in range(200, 203)]
+    sets = spark.createDataFrame(rows, "set_id long, sample array<long>")
+    found = {row.node: row.component for row in ngram_join._families(sets).collect()}
+    assert found == dict.fromkeys(range(131), 0)
+
+
 def test_secret_patterns_and_the_field():
     # Credentials are made up for the test.
     hidden = "k9Zx2LmQ81vTbn4Rw7YcP0"
