@@ -404,7 +404,7 @@ def fit(
     return SecretField(emissions.astype(np.float32), transitions)
 
 
-def train(docs: DataFrame, text_col: str = "text", max_texts: int = 500) -> SecretField:
+def train(docs: DataFrame, text_col: str = "text", max_texts: int = 250) -> SecretField:
     """Fits the field on a bounded sample of ``docs``: for each pattern, and for none,
     at most ``max_texts`` different texts, those with the smallest hashes."""
     assigned = "(?i)" + PATTERNS[0][1].replace("]+)", "]{12})")
