@@ -404,9 +404,9 @@ def fit(
     return SecretField(emissions.astype(np.float32), transitions)
 
 
-def train(docs: DataFrame, text_col: str = "text", max_texts: int = 250) -> SecretField:
-    """Fits the field on a bounded sample of ``docs``: for each pattern, and for none,
-    at most ``max_texts`` different texts, those with the smallest hashes."""
+def training_texts(docs: DataFrame, text_col: str = "text", max_texts: int = 250) -> list[str]:
+    """For each pattern, and for none, at most ``max_texts`` different texts, those with
+    the smallest hashes.  Each text is taken once, however many copies there are."""
     assigned = "(?i)" + PATTERNS[0][1].replace("]+)", "]{12})")
     text = F.col(text_col)
     kind = F.when(text.rlike("AKIA[A-Z0-9]{14}"), 1).when(text.rlike(assigned), 0).when(text.rlike("[0-9a-f]{16}"), 2)
@@ -415,7 +415,12 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 250) -> Secr
     taken = [hashes.where(F.col("kind") == k).orderBy("hash").limit(max_texts) for k in range(4)]
     wanted = [row.hash for rows in taken for row in rows.collect()]
     sample = docs.where(F.xxhash64(text).isin(wanted)).select(text.alias("text"), F.xxhash64(text).alias("hash"))
-    return fit(row.text for row in sorted(sample.dropDuplicates(["hash"]).collect(), key=lambda row: row.hash))
+    return [row.text for row in sorted(sample.dropDuplicates(["hash"]).collect(), key=lambda row: row.hash)]
+
+
+def train(docs: DataFrame, text_col: str = "text", max_texts: int = 250) -> SecretField:
+    """Fits the field on a bounded sample of ``docs``."""
+    return fit(training_texts(docs, text_col, max_texts))
 
 
 def find_secrets(texts: list[str | None], field: SecretField) -> list[list[tuple[int, int, str]]]:

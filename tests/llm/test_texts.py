@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stagewise.llm import bpe, chat, language, ngram_join, packing, quality, secret_scan, toxicity
-from stagewise.llm.tables import sampled_texts
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -352,5 +351,5 @@ def test_columns_named_like_added_ones_are_replaced(spark, docs):
 
 def test_training_samples_take_each_text_once(spark):
     rows = spark.createDataFrame([("copied",)] * 500 + [(f"text {i}",) for i in range(50)], "text string")
-    found = [row.text for row in sampled_texts(rows, ["text"], 30)]
+    found = secret_scan.training_texts(rows, max_texts=30)
     assert len(found) == len(set(found)) == 30
