@@ -73,13 +73,16 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every text: counts by pattern, and all spans."""
+    """Secrets of every text: counts by pattern, and all spans, those of patterns as whole matches."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = secret_scan.scan_secrets(docs, secret_scan.train(docs)).drop("text")
     kinds = [kind for kind, *_ in secret_scan.PATTERNS]
 
+    order = F.array(*map(F.lit, [*kinds, secret_scan.MODEL_KIND]))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        placed = F.transform(spans, lambda s: F.struct(s.match_start, F.array_position(order, s.kind), s.kind, s.end))
+        return F.array_join(F.transform(F.array_sort(placed), lambda s: F.concat_ws(":", s.kind, s.match_start, s.end)), ",")
 
     def of(*wanted: str) -> Column:
         return F.filter("secrets", lambda s: s.kind.isin(*wanted))

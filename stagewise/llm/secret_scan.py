@@ -91,6 +91,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, PATTERNS[kind][0]) for start, end, kind in found]
 
 
+def match_starts(text: str) -> dict[int, int]:
+    """Where the match of each assigned credential starts, by where the credential does."""
+    return {m.start(2): m.start() for m in _ASSIGN.finditer(text)}
+
+
 def _word_codes(low: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A number for the first eight bytes of each token."""
     codes = np.zeros(len(starts), np.uint64)
@@ -256,7 +261,7 @@ class SecretField:
 
 def _marked(text: str) -> list[tuple[int, int, int]]:
     """(start of the announcing words, start, end) of the patterns' secrets, none overlapping."""
-    heads = {m.start(2): m.start() for m in _ASSIGN.finditer(text)}
+    heads = match_starts(text)
     marked: list[tuple[int, int, int]] = []
     for start, end, _ in pattern_spans(text):
         if marked and start < marked[-1][2]:
@@ -441,25 +446,36 @@ SPANS = T.ArrayType(
             T.StructField("kind", T.StringType()),
             T.StructField("start", T.LongType()),
             T.StructField("end", T.LongType()),
+            T.StructField("match_start", T.LongType()),
         ]
     )
 )
-_ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("match_start", pa.int64())]))
 
 
 def scan_secrets(
     docs: DataFrame, field: SecretField, text_col: str = "text", spans_col: str = "secrets"
 ) -> DataFrame:
-    """Adds the secrets of each whole text: kind, start, end (code points, end exclusive)."""
+    """Adds the secrets of each whole text: kind, start, end (code points, end exclusive).
+
+    ``match_start`` is where the pattern's whole match starts, with the words that
+    announce an assigned credential; the match ends with the secret.
+    """
     docs = docs.drop(spans_col)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
+    def described(text: str | None, found: list[tuple[int, int, str]]) -> list[dict]:
+        assigned = any(kind == PATTERNS[0][0] for *_, kind in found)
+        heads = match_starts(text) if assigned else {}
+        return [
+            {"kind": kind, "start": a, "end": b, "match_start": heads[a] if kind == PATTERNS[0][0] else a}
+            for a, b, kind in found
+        ]
+
     def scan(batches):
         for batch in text_slices(batches, text_col):
-            spans = [
-                [{"kind": kind, "start": a, "end": b} for a, b, kind in found]
-                for found in find_secrets(batch.column(text_col).to_pylist(), shared.value)
-            ]
+            texts = batch.column(text_col).to_pylist()
+            spans = list(map(described, texts, find_secrets(texts, shared.value)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(spans, _ARROW_SPANS)], [*batch.schema.names, spans_col]
             )

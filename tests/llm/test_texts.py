@@ -1,5 +1,6 @@
 """Text operators against plain versions; all texts are made up for the tests."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stagewise.llm import bpe, chat, language, ngram_join, packing, quality, secret_scan, toxicity
+from stagewise.llm import bpe, chat, language, ngram_join, packing, quality, queries, secret_scan, toxicity
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -184,6 +185,16 @@ def test_secret_patterns_and_the_field():
     ]
 
 
+def test_secret_query_lists_whole_matches(spark, scratch):
+    # Credentials are made up for the test.
+    texts = ['é Token: "abcDEF123456==" AKIAABCDEFGHIJ1234', "secret=deadbeefdeadbeef00", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    expected = {0: "assign:2:24,access:26:44", 1: "assign:0:25,hex:7:25", 2: ""}
+    for row in queries.secret_spans(spark, scratch).collect():
+        assert row.base_sha256 == hashlib.sha256(expected[row.doc_id].encode()).hexdigest()
+        assert set(filter(None, expected[row.doc_id].split(","))) <= set(row.spans.split(","))
+
+
 def test_secrets_beyond_the_patterns_and_clean_texts():
     # Credentials are made up for the test.
     draw = np.random.default_rng(0)
