@@ -84,6 +84,22 @@ def test_repair_restores_missing_and_surplus_copies(spark):
     assert target.read("t").exceptAll(source).count() == 0
 
 
+def test_repair_reads_the_source_once(spark):
+    spec, read = table("/t/", ("k", "int")), spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    source = typed_rows(staged_rows(spark, ["1", "1", "2", "3"]), spec)
+    target = loads.fresh_target(spark)
+    loads.create_and_load(target, spec, typed_rows(staged_rows(spark, ["1", "3", "3"]), spec))
+    assert migrations.repair_target(target, spec, source.mapInArrow(seen, source.schema)) == ("t", 4, 2, 1, 4)
+    assert sorted(r.k for r in target.read("t").collect()) == [1, 1, 2, 3]
+    assert read.value == 4
+
+
 def test_cutover_ends_in_the_current_state(spark, small_dir):
     catalog, staged = read_catalog(spark, small_dir), read_table(spark, small_dir, "staged_records")
     target = loads.fresh_target(spark)
