@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,21 @@ def test_requested_loads_run_once(spark, small_dir, scratch):
     assert reports() == first
 
 
+def test_loads_of_one_table_run_together(spark, scratch):
+    spec, empty = table("/t/", ("k", "int"), ("v", "string")), replace(table("/none/", ("k", "int")), name="none")
+    catalog, staged = Catalog({"t": spec, "none": empty}), staged_rows(spark, ["1,a", "1,a", "2,"])
+    tasks = [(i, "none" if i % 10 == 0 else "t", i != 7) for i in range(1, 31)]
+    requests = spark.createDataFrame(tasks, "task_id long, catalog_table string, will_load boolean")
+    migrations.start_requested_loads(staged, catalog, requests, f"{scratch}/loads")
+    reports = {r.task_id: r for r in spark.read.parquet(f"{scratch}/loads").collect()}
+    assert set(reports) == {task for task, _, will_load in tasks if will_load}
+    assert len({r.target for r in reports.values()}) == len(reports)
+    for task, r in reports.items():
+        rows = [] if task % 10 == 0 else [(1, "a"), (1, "a"), (2, None)]
+        assert (r.source_rows, r.target_rows, r.error) == (len(rows), len(rows), None)
+        assert sorted(map(tuple, spark.table(f"{r.target}.{r.table_name}").collect())) == rows
+
+
 def test_task_status_stream_starts_each_load_once(spark, small_dir, scratch):
     streams.streaming_task_status_job(spark, small_dir, scratch)
     first = {r.task_id: r.target for r in spark.read.parquet(f"{scratch}/loads").collect()}
