@@ -22,6 +22,8 @@ from stagewise.sources.staged import parse_fields, table_records
 
 #: Column sets whose distinct values one job counts.
 SETS_AT_ONCE = 50
+#: Sets of columns are first tried on about this many rows.
+PART_ROWS = 50_000
 #: Share of a column's distinct values that may be missing from the key it refers to.
 MISSING_PERCENT = 5
 
@@ -59,8 +61,9 @@ def unique_column_sets(rows: DataFrame) -> list[tuple[tuple[str, ...], bool]]:
     """Every smallest set of columns in which no two rows agree, and whether it holds nulls.
 
     Sets are tried by size.  A set is left out if a smaller one within it is unique, or if
-    its parts have too few distinct values to tell all rows apart.  Values are replaced by
-    128 bits of hashes, stored once.  Tables with fewer than two rows, or with two equal
+    its parts have too few distinct values to tell all rows apart.  In large tables, two
+    rows that agree are mostly found among a few of them, so only sets that tell these
+    apart are tried on all rows.  Values are replaced by 128 bits of hashes, stored once.  Tables with fewer than two rows, or with two equal
     rows, have no such set.
     """
     path = fresh_dir(rows.sparkSession, "value-codes")
@@ -76,6 +79,13 @@ def unique_column_sets(rows: DataFrame) -> list[tuple[tuple[str, ...], bool]]:
     if n_rows < 2 or _distinct_counts(codes, [everything])[everything] < n_rows:
         return []
 
+    part, n_part = codes, n_rows
+    if n_rows > 4 * PART_ROWS:
+        few = fresh_dir(rows.sparkSession, "some-value-codes")
+        codes.sample(PART_ROWS / n_rows, seed=0).write.parquet(few)
+        part = rows.sparkSession.read.schema(codes.schema).parquet(few)
+        n_part = part.count()
+
     unique: list[tuple[int, ...]] = []
     # The most distinct values that a set tried before can have.
     most: dict[tuple[int, ...], int] = {(): 1}
@@ -87,7 +97,12 @@ def unique_column_sets(rows: DataFrame) -> list[tuple[tuple[str, ...], bool]]:
             bounds = {s: min(most[s[:i] + s[i + 1 :]] * singles[s[i]] for i in range(size)) for s in open_sets}
         else:
             bounds = dict.fromkeys(open_sets, n_rows)
-        counts = _distinct_counts(codes, [s for s in open_sets if bounds[s] >= n_rows])
+        tried = [s for s in open_sets if bounds[s] >= n_rows]
+        # The distinct values of single columns bound those of larger sets, so all are counted.
+        if size > 1 and n_part < n_rows:
+            apart = _distinct_counts(part, tried)
+            tried = [s for s in tried if apart.get(s, 0) == n_part]
+        counts = _distinct_counts(codes, tried)
         unique += [s for s, n in counts.items() if n == n_rows]
         most = {s: counts.get(s, bounds[s]) for s in open_sets if counts.get(s) != n_rows}
         if size == 1:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog, ColumnSpec, TableSpec
+from stagewise.operators import constraints
 from stagewise.operators.conform import typed_rows
 from stagewise.operators.state import current_state_counts
 from stagewise.operators.cells import catalog_tables_frame
@@ -101,6 +102,21 @@ def test_repair_reads_the_source_once(spark):
     assert read.value == 4
 
 
+def test_keys_of_large_tables_are_first_tried_on_some_rows(spark, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id div 50 as a", "id % 50 as b", "id % 45 as c", "id div 1000 as d")
+    expected, asked, count = constraints.unique_column_sets(rows), [], constraints._distinct_counts
+
+    def counted(codes, sets):
+        asked.extend(s for s in sets if len(s) > 1 and codes.count() == 2_000)
+        return count(codes, sets)
+
+    monkeypatch.setattr(constraints, "_distinct_counts", counted)
+    monkeypatch.setattr(constraints, "PART_ROWS", 400)
+    assert constraints.unique_column_sets(rows) == expected == [(("a", "b"), False)]
+    # All columns together, and the key; sets in which many rows agree are ruled out before.
+    assert set(asked) == {(0, 1, 2, 3), (0, 1)}
+
+
 def test_cutover_ends_in_the_current_state(spark, small_dir):
     catalog, staged = read_catalog(spark, small_dir), read_table(spark, small_dir, "staged_records")
     target = loads.fresh_target(spark)
