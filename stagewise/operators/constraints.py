@@ -63,8 +63,8 @@ def unique_column_sets(rows: DataFrame) -> list[tuple[tuple[str, ...], bool]]:
     Sets are tried by size.  A set is left out if a smaller one within it is unique, or if
     its parts have too few distinct values to tell all rows apart.  In large tables, two
     rows that agree are mostly found among a few of them, so only sets that tell these
-    apart are tried on all rows.  Values are replaced by 128 bits of hashes, stored once.  Tables with fewer than two rows, or with two equal
-    rows, have no such set.
+    apart are tried on all rows.  Values are replaced by 128 bits of hashes, stored once.
+    Tables with fewer than two rows, or with two equal rows, have no such set.
     """
     path = fresh_dir(rows.sparkSession, "value-codes")
     names = rows.columns

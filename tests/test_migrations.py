@@ -182,6 +182,19 @@ def test_task_status_stream_starts_each_load_once(spark, small_dir, scratch):
     assert first and {r.task_id: r.target for r in spark.read.parquet(f"{scratch}/loads").collect()} == first
 
 
+def test_task_status_stream_loads_each_table_in_one_go(spark, small_dir, scratch, monkeypatch):
+    started, load = [], migrations.load_copies
+
+    def counted(spark, catalog, staged, table, targets):
+        started.append((table, len(targets)))
+        return load(spark, catalog, staged, table, targets)
+
+    monkeypatch.setattr(migrations, "load_copies", counted)
+    streams.streaming_task_status_job(spark, small_dir, scratch)
+    reports = [r.table_name for r in spark.read.parquet(f"{scratch}/loads").collect()]
+    assert sorted(started) == sorted((name, reports.count(name)) for name in set(reports))
+
+
 def test_rows_are_spread_evenly_by_budget(spark, scratch):
     from stagewise.operators.partitioning import partition_by_rows, partition_sizes
 
