@@ -13,11 +13,16 @@ the given percentage; linked documents form components.
    common shingle.  Sets of at most ``SAMPLE`` shingles never miss each other.  Longer
    ones can, if hardly any of the shingles that they share is in both samples: about
    one pair in a million exactly at 80%, far fewer above.
-3. *Trees.*  Only families of two or more load their full sets.  A signature tree
-   over a block of them holds OR-combined bitmaps and size ranges; traversing it
-   against itself drops node pairs whose greatest possible overlap is too small,
-   and the rest is compared exactly.  Larger families are split into blocks, and
-   each pair of blocks is a task of its own.
+3. *Meetings.*  Only families of two or more load their full sets.  A family of one
+   block meets as a whole.  In larger ones sets meet by size, as linked sets are of
+   nearly equal size.  Where many are, each set is cut into more parts, by hash, than
+   two linked sets can have differences, so that these agree in a whole part; only
+   sets that share a part meet.  No link is lost, and the copies of a set that are
+   sent out depend on its length, not on how many others are like it.
+4. *Trees.*  A signature tree over a block of sets that meet holds OR-combined bitmaps
+   and size ranges; traversing it against itself drops node pairs whose greatest
+   possible overlap is too small, and the rest is compared exactly.  Larger meetings
+   are split into blocks, and each pair of blocks is a task of its own.
 
 Tasks return one row per set that has a link, never pairs, and components are
 found in Spark.
@@ -29,12 +34,13 @@ the component of that id's smallest reachable one each by their own text.
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.bpe import text_slices
@@ -52,6 +58,8 @@ BLOCK = 128
 BLOCK_SHINGLES = 4_000_000
 LEAF = 16
 BITS = 1024
+#: Tells the parts of a set apart; any large odd number does.
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -211,49 +219,106 @@ def _families(sets: DataFrame) -> DataFrame:
     rows = chosen.select("set_id", "sample", F.explode("choice").alias("c")).select("set_id", "sample", "c.key", "c.common")
     common = rows.where("common").select("set_id", "key")
     stars = common.join(common.groupBy("key").agg(F.min("set_id").alias("b")), "key").select(F.col("set_id").alias("a"), "b")
-    rare = rows.where("not common").select("key", "set_id", "sample")
-    alike = rare.groupBy("key").applyInArrow(_like_samples, "a long, b long")
+    # Similar sets share many keys, but are compared once for all that the same sets chose.
+    rare = rows.where("not common").groupBy("key").agg(F.sort_array(F.collect_list("set_id")).alias("members"))
+    groups = rare.where("size(members) > 1").select("members").distinct()
+    groups = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("set_id"))
+    alike = groups.join(chosen.select("set_id", "sample"), "set_id").groupBy("group").applyInArrow(_like_samples, "a long, b long")
     return connected_components(stars.unionByName(alike))
 
 
+def _blocks() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Adds ``meetings`` to (set_id, family, n_shingles, ...): where each set meets others.
+
+    Each is a struct of ``room``, a number that linked sets share, and ``parts``, into how
+    many parts sets are cut there; with 0 all sets of the room meet.
+    """
+    # Linked sets are at most one level apart; the excess of 0.1% absorbs rounding.
+    ratio = 100.1 / max(percent, 1)
+    level = F.floor(F.log("n_shingles") / math.log(ratio))
+    blocks = members.groupBy("family").agg(_blocks().alias("n_blocks"))
+    levels = F.when(F.col("n_blocks") > 1, F.array(level - 1, level)).otherwise(F.array(F.lit(None).cast("long")))
+    placed = members.join(blocks, "family").select("set_id", "family", "n_shingles", F.explode(levels).alias("level"))
+    # Two linked sets, the smaller of n shingles, differ in at most n * (100 - percent) / percent.
+    parts = F.floor(F.pow(F.lit(ratio), F.col("level") + 1) * (100 - percent) / max(percent, 1)) + 1
+    rooms = placed.groupBy("family", "level").agg(_blocks().alias("n_blocks")).select(
+        F.col("family").alias("_family"),
+        F.col("level").alias("_level"),
+        F.xxhash64("family", "level").alias("room"),
+        F.when(F.col("level").isNotNull() & (F.col("n_blocks") > parts), parts).otherwise(0).cast("long").alias("parts"),
+    )
+    same = (F.col("family") == F.col("_family")) & F.col("level").eqNullSafe(F.col("_level"))
+    found = placed.join(rooms, same).groupBy("set_id").agg(F.collect_list(F.struct("room", "parts")).alias("meetings"))
+    return members.join(found, "set_id")
+
+
+def meeting_keys(shingles: np.ndarray, room: int, parts: int) -> np.ndarray:
+    """A key for each part of a set, equal for equal parts of the sets in a room."""
+    start = np.array([room], np.int64).view(np.uint64)
+    if not parts:
+        return start.view(np.int64)
+    sums = start + np.arange(1, parts + 1, dtype=np.uint64) * _STEP
+    np.add.at(sums, (shingles % np.uint64(parts)).astype(np.int64), shingles)
+    return sums.view(np.int64)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, text_col: str) -> DataFrame:
-    """(set_id, family, shingles) for the wanted (doc_id, set_id, family)."""
+    """(set_id, n_shingles, keys, shingles) for the wanted (doc_id, set_id, meetings)."""
 
     def run(batches):
         for batch in text_slices(batches, "text"):
             sets = shingle_sets(batch.column("text").to_pylist(), size)
+            rooms = batch.column("meetings")
             # A repeated document id may bring other texts along.
             right = [i for i, want in enumerate(batch.column("set_id").to_pylist()) if _set_id(sets[i]) == want]
             yield pa.RecordBatch.from_pydict(
                 {
                     "set_id": batch.column("set_id").take(pa.array(right, pa.int64())),
-                    "family": batch.column("family").take(pa.array(right, pa.int64())),
+                    "n_shingles": pa.array([len(sets[i]) for i in right], pa.int64()),
+                    "keys": pa.array(
+                        [np.concatenate([meeting_keys(sets[i], **m) for m in rooms[i].as_py()]) for i in right],
+                        pa.list_(pa.int64()),
+                    ),
                     "shingles": pa.array([sets[i].tobytes() for i in right], pa.binary()),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.join(wanted, "doc_id").select("set_id", "family", "text").mapInArrow(
-        run, "set_id long, family long, shingles binary"
+    return texts.join(wanted, "doc_id").select("set_id", "meetings", "text").mapInArrow(
+        run, "set_id long, n_shingles long, keys array<long>, shingles binary"
     )
 
 
+def _met(full: DataFrame) -> DataFrame:
+    """(set_id, shingles, key, n_blocks) of every set and key that another set has too."""
+    # Repeated rows of a document bring its set more than once.
+    places = full.select("set_id", "n_shingles", F.explode("keys").alias("key")).distinct()
+    shared = places.groupBy("key").agg(F.count("*").alias("n"), _blocks().alias("n_blocks")).where("n > 1")
+    # Keys are matched without the shingles, which then move once for each shared key.
+    met = places.join(shared, "key").groupBy("set_id").agg(F.collect_list(F.struct("key", "n_blocks")).alias("met"))
+    return full.dropDuplicates(["set_id"]).join(met, "set_id").select("set_id", "shingles", F.inline("met"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that connect linked sets, from (set_id, family, shingles, n_blocks)."""
+    """Edges (a, b) that connect linked sets, from (set_id, shingles, key, n_blocks)."""
     block = F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))
-    # A family of one block is one task; otherwise every two blocks meet.
+    # A key of one block is one task; otherwise every two blocks meet.
     partners = F.expr("filter(sequence(0, n_blocks - 1), i -> n_blocks = 1 or i <> block)")
     tasks = (
         sets.withColumn("block", block)
         .withColumn("partner", F.explode(partners))
-        .select("family", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "set_id", "shingles")
+        .select("key", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "set_id", "shingles")
     )
 
     def compare(group: pa.Table) -> pa.Table:
         shingles = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
         return _edges(group.column("set_id").to_pylist(), links_within(shingles, percent))
 
-    return tasks.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    return tasks.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def ngram_components(docs: DataFrame, size: int = 4, percent: int = 85, text_col: str = "text") -> DataFrame:
@@ -269,10 +334,9 @@ def ngram_components(docs: DataFrame, size: int = 4, percent: int = 85, text_col
     sets = written(sets, "sets")
     families = _families(sets.select("set_id", "sample")).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     families = written(families, "families")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = families.join(sets, "set_id").groupBy("family").agg(blocks.alias("n_blocks"))
-    full = _full_sets(docs, sets.select("set_id", "doc_id").join(families, "set_id"), size, text_col)
-    linked = connected_components(_links(full.join(sizes, "family"), percent))
+    wanted = meetings(sets.select("set_id", "doc_id", "n_shingles").join(families, "set_id"), percent)
+    full = written(_full_sets(docs, wanted.select("doc_id", "set_id", "meetings"), size, text_col), "full-sets")
+    linked = connected_components(_links(_met(full), percent))
 
     own = sets.select("set_id", "doc_id").join(linked, F.col("set_id") == F.col("node"), "left")
     own = own.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

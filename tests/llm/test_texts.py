@@ -163,6 +163,36 @@ def test_sets_of_common_shingles_meet_whatever_else_they_hold(spark):
     assert found == dict.fromkeys(range(131), 0)
 
 
+def test_large_families_are_not_compared_as_a_whole(spark, monkeypatch):
+    passage = prose(30, 0)
+    rows = [(i, f"{passage} {prose(20 + i % 3, 1000 + i)}") for i in range(300)]
+    rows += [(300 + i, text + " end") for i, text in rows[::10]]
+    loaded = []
+
+    def counted(sets, percent, links=ngram_join._links):
+        loaded.append(sets.selectExpr("sum(greatest(n_blocks - 1, 1))").first()[0])
+        return links(sets, percent)
+
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.ngram_components(docs).collect()}
+    assert found == {i: i if i < 300 else i - 300 for i, _ in rows}
+    # All pairs of blocks would load each of the 330 sets 82 times.
+    assert loaded[0] < 330 * 20
+
+
+def test_linked_sets_share_a_part():
+    draw = np.random.default_rng(5)
+    for n in (6, 13, 40, 400):
+        for _ in range(50):
+            whole = draw.integers(0, 1 << 63, n).astype(np.uint64)
+            # The most shingles that a set of 85% can lack.
+            part = np.sort(whole[: -(-85 * n // 100)])
+            parts = 15 * len(part) // 85 + 1
+            assert np.intersect1d(ngram_join.meeting_keys(np.sort(whole), 7, parts), ngram_join.meeting_keys(part, 7, parts)).size
+
+
 def test_secret_patterns_and_the_field():
     # Credentials are made up for the test.
     hidden = "k9Zx2LmQ81vTbn4Rw7YcP0"
