@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stagewise.catalog import Catalog, ColumnSpec, TableSpec
 from stagewise.operators import transactions
 from stagewise.operators.partitioning import dense_row_index
 from stagewise.plans import loads, migrations
@@ -83,3 +84,20 @@ def test_exact_loads_cap_each_write(spark, scratch, rows):
     assert loads.load_table(spark, Catalog({"t": spec}), None, "t", target, exact=True).source_rows == rows
     files = [r.n for r in target.read("t").groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
     assert sum(files) == rows and sorted(files, reverse=True) == [9_900] * (rows // 9_900) + [rows % 9_900] * (rows % 9_900 > 0)
+
+
+def one_table(spark, n):
+    columns = (ColumnSpec("code", 0, "STRING"), ColumnSpec("note", 1, "STRING"))
+    rows = [("/t/", "LOAD1.csv", i, None, f"c{i % 70},n{i}") for i in range(n)]
+    schema = "location string, file_name string, record_no long, staged_at timestamp_ntz, record string"
+    return spark.createDataFrame(rows, schema), Catalog({"t": TableSpec("t", "/t/", columns)})
+
+
+def test_numbering_leaves_stored_records_where_they_are(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        migrations.ordered_records(*one_table(spark, 50)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
