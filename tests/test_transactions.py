@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagewise.catalog import Catalog, ColumnSpec, TableSpec
-from stagewise.operators import transactions
+from stagewise.operators import quality, transactions
 from stagewise.operators.partitioning import dense_row_index
 from stagewise.plans import loads, migrations
 from stagewise.sources.staged import read_catalog, read_table
@@ -101,3 +101,13 @@ def test_numbering_leaves_stored_records_where_they_are(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_column_profile_deals_records_out_to_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(quality, "RECORDS_AT_ONCE", 100)
+    staged, catalog = one_table(spark, 1000)
+    profile = quality.column_profile(staged.coalesce(1), catalog)
+    profile.explain()
+    assert "11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    found = sorted(tuple(row) for row in profile.collect())
+    assert found == [("t", "code", 1000, 0, 70, 2, 3), ("t", "note", 1000, 0, 1000, 2, 4)]
